@@ -16,6 +16,7 @@ from seedstack.operators.warehouse import market_fact_from_snapshot
 from seedstack.plans.common import open_warehouse, source_tag, warehouse_store
 from seedstack.sources import read_source, schemas
 from seedstack.sources.store import read_text_file, write_text_file
+from seedstack.plans.warehouse_jobs import QUOTE_FACT_CTES_SQL, half_even_sql, iso_date_sql
 from seedstack.sources.tables import read_csv, write_csv
 
 MARKET_SOURCE_NAME = "Market price feed"
@@ -160,3 +161,75 @@ def sorted_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *df.columns
     )
+
+
+# Reference SQL (DuckDB, over the raw sources registered as views).
+
+MARKET_SNAPSHOT_CTES_SQL = f"""
+bars AS (
+  SELECT DISTINCT ticker, ts, close, volume FROM price_bars
+  WHERE ts > TIMESTAMP '2026-05-30 23:59:59' AND ts <= TIMESTAMP '2026-06-30 23:59:59'
+    AND close IS NOT NULL),
+fl AS (
+  SELECT ticker, min(ts) AS first_ts, max(ts) AS last_ts,
+         arg_min(close, ts) AS first_close, arg_max(close, ts) AS last_close,
+         arg_max(volume, ts) AS last_volume
+  FROM bars GROUP BY ticker),
+market_snapshot AS (
+  SELECT fl.ticker, coalesce(p.long_name, fl.ticker) AS company_name,
+         {half_even_sql('last_close', 2)} AS current_price,
+         coalesce(p.market_cap, 0)::BIGINT AS market_cap, last_volume AS volume,
+         CASE WHEN first_ts = last_ts THEN 0.0
+              ELSE {half_even_sql('CASE WHEN first_close <> 0 THEN (last_close - first_close) / first_close * 100 END', 2)}
+         END AS price_change_30d,
+         coalesce(p.sector, CASE WHEN starts_with(fl.ticker, '^') THEN 'Index' ELSE 'Technology' END) AS sector,
+         '2026-06-30 23:59:59' AS fetch_date, 'API_YahooFinance' AS source_system
+  FROM fl LEFT JOIN ticker_profiles p USING (ticker))
+"""
+MARKET_SNAPSHOT_SQL = f"WITH {MARKET_SNAPSHOT_CTES_SQL.strip()}\nSELECT * FROM market_snapshot\n"
+MARKET_VOLATILITY_SQL = f"""WITH {MARKET_SNAPSHOT_CTES_SQL.strip()}
+SELECT stddev_samp(price_change_30d) AS market_volatility, count(price_change_30d)::BIGINT AS tickers
+FROM market_snapshot
+"""
+MARKET_SUMMARY_SQL = f"""WITH {MARKET_SNAPSHOT_CTES_SQL.strip()},
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY price_change_30d DESC, ticker) AS b,
+            row_number() OVER (ORDER BY price_change_30d, ticker) AS w
+  FROM market_snapshot WHERE price_change_30d IS NOT NULL)
+SELECT (SELECT count(*) FROM market_snapshot)::BIGINT AS tickers,
+       (SELECT avg(price_change_30d) FROM market_snapshot) AS avg_change,
+       (SELECT ticker FROM ranked WHERE b = 1) AS best_ticker,
+       (SELECT price_change_30d FROM ranked WHERE b = 1) AS best_change,
+       (SELECT ticker FROM ranked WHERE w = 1) AS worst_ticker,
+       (SELECT price_change_30d FROM ranked WHERE w = 1) AS worst_change
+"""
+INDICATORS_WITH_VOLATILITY_SQL = f"""WITH {MARKET_SNAPSHOT_CTES_SQL.strip()},
+vol AS (SELECT coalesce({half_even_sql('stddev_samp(price_change_30d)', 2)}, 10.0) AS v FROM market_snapshot)
+SELECT indicator_id, date, gdp_growth_rate, unemployment_rate, inflation_rate, interest_rate,
+       vol.v AS market_volatility_index, venture_capital_index, startup_confidence_score, data_source
+FROM economic_indicators, vol
+"""
+MARKET_MANIFEST_SQL = f"""WITH {MARKET_SNAPSHOT_CTES_SQL.strip()}
+SELECT '2026-06-30T23:59:59' AS fetch_timestamp, 'Market price feed' AS data_source,
+       count(*)::INTEGER AS tickers_fetched, 'success' AS api_status
+FROM market_snapshot
+"""
+MARKET_BOARD_SQL = f"""WITH {QUOTE_FACT_CTES_SQL.strip()}
+SELECT ticker, company_name, current_price, market_cap_billions, volume, price_change_30d, sector,
+       fetch_date, source_system, CASE WHEN price_change_30d > 0 THEN 'green' ELSE 'red' END AS direction
+FROM fact_market_data
+"""
+MARKET_REFRESH_SQL = f"""WITH {MARKET_SNAPSHOT_CTES_SQL.strip()}
+SELECT row_number() OVER (ORDER BY ticker) AS market_key, ticker, company_name, current_price,
+       market_cap::DOUBLE AS market_cap, {half_even_sql('market_cap / 1e9', 2)} AS market_cap_billions,
+       volume, price_change_30d, sector, TIMESTAMP '2026-06-30 23:59:59' AS fetch_date,
+       'API_YahooFinance' AS source_system
+FROM market_snapshot
+"""
+SORTED_INDICATORS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY d NULLS LAST, indicator_id))::INTEGER AS position, indicator_id,
+       d AS date, gdp_growth_rate, unemployment_rate, inflation_rate, interest_rate,
+       market_volatility_index, venture_capital_index, startup_confidence_score, data_source,
+       'CSV_EconomicData' AS source_system
+FROM (SELECT *, {iso_date_sql('date')} AS d FROM economic_indicators)
+"""
