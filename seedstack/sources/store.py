@@ -95,8 +95,11 @@ class TableStore:
             int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()
         )
 
-    def manifest(self) -> dict[str, str]:
-        """Current table -> folder mapping (empty before the first commit)."""
+    def manifest(self) -> dict[str, str | list[str]]:
+        """Current table -> folder(s) mapping (empty before the first commit).
+
+        A table is one folder, or a list of folders when rows were appended.
+        """
         numbers = self._manifest_numbers()
         if not numbers:
             return {}
@@ -106,14 +109,16 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return table in self.manifest()
 
-    def path(self, table: str) -> str:
+    def paths(self, table: str) -> list[str]:
         current = self.manifest()
         if table not in current:
             raise FileNotFoundError(f"table {table!r} has no committed version in {self.root}")
-        return current[table]
+        value = current[table]
+        return [value] if isinstance(value, str) else list(value)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self.paths(table))
 
     # Writing -----------------------------------------------------------
 
@@ -130,7 +135,7 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, paths: dict[str, str]) -> None:
+    def commit(self, paths: dict[str, str | list[str]]) -> None:
         """Switch the given tables to their staged folders in one step."""
         numbers = self._manifest_numbers()
         current = self.manifest()
@@ -167,3 +172,17 @@ class TableStore:
         """Stage, validate and switch one table."""
         check = (lambda w: validate(w[table])) if validate is not None else None
         return self.replace_many({table: df}, check)[table]
+
+    def register(self, table: str, path: str) -> None:
+        """Start ``table`` from existing files (for example a raw source), uncopied."""
+        self.commit({table: [path]})
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table`` as a new folder; earlier folders stay as they are.
+
+        Returns the appended rows as written.
+        """
+        folders = self.paths(table) if self.exists(table) else []
+        path = self.stage(table, rows)
+        self.commit({table: [*folders, path]})
+        return self.spark.read.parquet(path)
