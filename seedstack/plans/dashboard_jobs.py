@@ -253,3 +253,11 @@ SELECT * FROM (
           avg(runway_months) AS avg_runway_months FROM revenue_star)
 """
 )
+
+FUNDING_INDUSTRY_TOTALS_SQL = with_warehouse_sql(
+    """
+SELECT s.industry, sum(f.amount_raised::DECIMAL(20,2))::DOUBLE AS total_raised, count(*)::BIGINT AS deals
+FROM funding_resolved f JOIN dim_startup s USING (startup_id)
+WHERE s.industry IS NOT NULL GROUP BY s.industry
+"""
+)
