@@ -102,8 +102,8 @@ def _trained(spark: SparkSession, source_dir: str, table: str, train) -> DataFra
 
 
 def success_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train the success classifier and score every startup."""
-    return train_classifier(spark, source_dir)["classifier_scores"]
+    """Success probability of every startup from the classifier (trained if needed)."""
+    return _trained(spark, source_dir, "classifier_scores", train_classifier)
 
 
 def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,8 +119,8 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train the round-size ensemble and score every round."""
-    return train_regressor(spark, source_dir)["regressor_scores"]
+    """Predicted size of every round from the ensemble (trained if needed)."""
+    return _trained(spark, source_dir, "regressor_scores", train_regressor)
 
 
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,8 +144,8 @@ def prediction_trendline(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def investor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Four named investor segments from k-means."""
-    return train_segments(spark, source_dir)["investor_segments"]
+    """Four named investor segments from k-means (trained if needed)."""
+    return _trained(spark, source_dir, "investor_segments", train_segments)
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
