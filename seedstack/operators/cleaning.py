@@ -16,21 +16,16 @@ def tag_source(df: DataFrame, name: str) -> DataFrame:
 
 
 def dedup_by_key(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """One row per key; of several rows with one key the smallest row wins.
-
-    The sources promise that rows sharing a key are copies, so any pick is
-    correct; taking the minimum makes the pick repeatable anyway.  It is an
-    aggregate, so copies are combined on the map side before the shuffle and
-    a key with many copies never lands whole in one task.
+    """One row per key.
+
+    The sources promise that rows sharing a key are copies, so whichever
+    copy survives, the row is the same.  ``dropDuplicates`` becomes an
+    aggregate on the key: copies are combined on the map side before the
+    shuffle, a key with many copies never lands whole in one task, and
+    columns that later steps do not use are pruned from the scan.  Keys
+    whose rows differ are reported by the source validation job.
     """
-    keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    if not others:
-        return df.select(*keys).distinct()
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    return df.dropDuplicates(list(keys))
 
 
 def strip_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -44,10 +44,10 @@ def append_with_ids(
     """
     start = _max_value(target, id_col)
     numbered = with_dense_key(batch, order_col, "_n")
-    new_rows = numbered.withColumn(id_col, (F.col("_n") + F.lit(start)).cast("long"))
     if old_id_col is not None:
-        new_rows = new_rows.withColumn(old_id_col, F.col(order_col))
+        numbered = numbered.withColumn(old_id_col, F.col(id_col))
         target = target.withColumn(old_id_col, F.lit(None).cast("long"))
+    new_rows = numbered.withColumn(id_col, (F.col("_n") + F.lit(start)).cast("long"))
     cols = target.columns
     return target.unionByName(new_rows.select(*cols))
 

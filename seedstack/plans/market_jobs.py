@@ -173,7 +173,7 @@ bars AS (
 fl AS (
   SELECT ticker, min(ts) AS first_ts, max(ts) AS last_ts,
          arg_min(close, ts) AS first_close, arg_max(close, ts) AS last_close,
-         arg_max(volume, ts) AS last_volume
+         arg_max(struct_pack(v := volume), ts).v AS last_volume
   FROM bars GROUP BY ticker),
 market_snapshot AS (
   SELECT fl.ticker, coalesce(p.long_name, fl.ticker) AS company_name,
