@@ -79,8 +79,11 @@ def _generic_dense_key(df: DataFrame, order: list[Column], key_name: str) -> Dat
     ranges = _range_count(df)
     ordered = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     # Fix the partitions (and their order) in the shared checkpoint folder,
-    # so positions and offsets are computed from the same partitions.
+    # so positions and offsets are computed from the same partitions.  The
+    # persist keeps the checkpoint from computing the sort a second time.
+    ordered = ordered.persist()
     frozen = ordered.checkpoint(eager=True)
+    ordered.unpersist()
     with_pos = frozen.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

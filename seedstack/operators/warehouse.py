@@ -15,6 +15,7 @@ same join instead of joining the dimension a second time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -41,6 +42,7 @@ from seedstack.operators.cleaning import (
 )
 from seedstack.operators.keys import with_dense_key
 from seedstack.operators.lookups import assign_sampled_key, broadcast_if_bounded, date_key
+from seedstack.settings import checkpoint_root
 from seedstack.sources import schemas
 
 REVENUE_MEASURES = [
@@ -94,6 +96,8 @@ class Warehouse:
         self.sources = dict(sources)
         self.seed = seed
         self.calendar_as_of = calendar_as_of
+        self._stage_dir: str | None = None
+        self._staged = 0
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:
@@ -162,9 +166,23 @@ class Warehouse:
 
     @cached_property
     def counted_dates(self) -> DataFrame:
-        """Every business date that sizes the calendar, one column ``d``."""
-        funding = self.funding_kept.select(F.col("date").alias("d"))
-        revenue = self.source("revenue_metrics").select(parse_iso_date("reporting_date").alias("d"))
+        """Every business date that sizes the calendar, one column ``d``.
+
+        Funding dates count for every distinct round with a positive amount
+        (whether or not its startup is known); revenue dates for every row.
+        """
+        staged = "funding_checked" in self.__dict__ and "revenue_checked" in self.__dict__
+        if staged:
+            # Reuse the staged rows when the full load has built them.
+            funding = self.funding_checked.filter(
+                F.coalesce(F.col("reason") != F.lit("non_positive_amount"), F.lit(True))
+            ).select(F.col("date").alias("d"))
+            revenue = self.revenue_checked.select(F.col("date").alias("d"))
+        else:
+            funding = self.funding_kept.select(F.col("date").alias("d"))
+            revenue = self.source("revenue_metrics").select(
+                parse_iso_date("reporting_date").alias("d")
+            )
         indicators = self.source("economic_indicators").select(parse_iso_date("date").alias("d"))
         return funding.unionByName(revenue).unionByName(indicators).filter(F.col("d").isNotNull())
 
@@ -208,6 +226,32 @@ class Warehouse:
         cols = ["startup_id", *(["startup_key"] if with_key else []), *carry]
         return dim.select(*cols).withColumn("_known", F.lit(True))
 
+    # Staging -------------------------------------------------------------
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Write an intermediate as Parquet under the shared checkpoint folder.
+
+        The checked funding and revenue rows feed the calendar, the facts,
+        the reject counts and the quarantine; staging them once means the raw
+        tables are de-duplicated and joined once instead of once per use.
+        """
+        if self._stage_dir is None:
+            self._stage_dir = f"{checkpoint_root(self.spark)}/seedstack-stage/{uuid.uuid4().hex}"
+        self._staged += 1
+        path = f"{self._stage_dir}/{self._staged}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def funding_checked(self) -> DataFrame:
+        """Distinct rounds with startup key, parsed date and first failing reason."""
+        return self._stage(self._funding_checked(with_key=True, carry=[]))
+
+    @cached_property
+    def revenue_checked(self) -> DataFrame:
+        """Distinct revenue rows with startup key, parsed date and first failing reason."""
+        return self._stage(self._revenue_checked(with_key=True, carry=[]))
+
     # Funding ------------------------------------------------------------
 
     def _funding_checked(self, with_key: bool, carry: list[str]) -> DataFrame:
@@ -224,7 +268,8 @@ class Warehouse:
         return joined.withColumn("reason", reason).drop("_known")
 
     def _funding_resolved(self, with_key: bool, carry: list[str]) -> DataFrame:
-        kept = self._funding_checked(with_key, carry).filter(F.col("reason").isNull()).drop("reason")
+        checked = self.funding_checked if with_key and not carry else self._funding_checked(with_key, carry)
+        kept = checked.filter(F.col("reason").isNull()).drop("reason")
         kept = assign_sampled_key(kept, "funding_id", self.investor_count, self.seed, "investor_key")
         return kept.withColumn(
             "valuation_multiple", valuation_multiple("valuation", "amount_raised")
@@ -243,7 +288,7 @@ class Warehouse:
     @cached_property
     def funding_rejects(self) -> DataFrame:
         """Distinct rounds the load rejects, with the first failing reason."""
-        checked = self._funding_checked(with_key=False, carry=[])
+        checked = self.funding_checked
         return checked.filter(F.col("reason").isNotNull()).select(
             "funding_id", "reason", "startup_id", "round_type", "amount_raised",
             "valuation", "funding_date", "lead_investor", "number_of_investors",
@@ -280,7 +325,8 @@ class Warehouse:
         return joined.withColumn("reason", reason).drop("_known")
 
     def _revenue_resolved(self, with_key: bool, carry: list[str]) -> DataFrame:
-        kept = self._revenue_checked(with_key, carry).filter(F.col("reason").isNull()).drop("reason")
+        checked = self.revenue_checked if with_key and not carry else self._revenue_checked(with_key, carry)
+        kept = checked.filter(F.col("reason").isNull()).drop("reason")
         kept = finite_columns(kept, REVENUE_DOUBLE_MEASURES)
         return kept.withColumns(
             {
@@ -313,8 +359,8 @@ class Warehouse:
         """Raw rows the load drops, per table and first failing reason."""
         funding_raw = self.source("funding_rounds").agg(F.count(F.lit(1)).alias("n"))
         revenue_raw = self.source("revenue_metrics").agg(F.count(F.lit(1)).alias("n"))
-        funding = self._funding_checked(with_key=False, carry=[])
-        revenue = self._revenue_checked(with_key=False, carry=[])
+        funding = self.funding_checked
+        revenue = self.revenue_checked
 
         def by_reason(checked: DataFrame, raw: DataFrame, table: str) -> DataFrame:
             # Copies beyond the first = raw rows minus distinct rows.
@@ -377,6 +423,9 @@ class Warehouse:
     # The seven tables ----------------------------------------------------
 
     def tables(self) -> dict[str, DataFrame]:
+        # Stage the checked facts first so the calendar and the reports reuse them.
+        self.funding_checked
+        self.revenue_checked
         return {
             "dim_startup": self.dim_startup,
             "dim_investor": self.dim_investor,

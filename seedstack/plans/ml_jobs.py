@@ -77,10 +77,16 @@ def train_classifier(spark: SparkSession, source_dir: str, size: models.ForestSi
 
 
 def train_regressor(spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()):
-    run = models.train_amount_ensemble(feat.funding_features(_star(spark, source_dir)), size=size)
+    star = _star(spark, source_dir)
+    run = models.train_amount_ensemble(feat.funding_features(star), size=size)
+    # The actual amount as raised, not as recovered from the log target.
+    amounts = star.select("funding_id", F.col("amount_raised").alias("actual"))
+    scored = run.scored.drop("actual").join(amounts, "funding_id").select(
+        "funding_id", "split", "actual", "predicted_amount"
+    )
     return _models_store(spark, source_dir).replace_many(
         {
-            "regressor_scores": run.scored,
+            "regressor_scores": scored,
             "regressor_importance": models.importance_table(spark, run.importances),
         }
     )

@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seedstack.operators import validation
+from seedstack.sources import schemas
 from seedstack.plans.common import open_warehouse, output_store, warehouse_store, write_and_read
 
 
+def create_star_schema(spark: SparkSession, source_dir: str) -> list[str]:
+    """Create the seven warehouse tables, empty and with their declared schemas,
+    where they do not exist yet; returns the names created."""
+    return warehouse_store(spark, source_dir).ensure_tables(schemas.WAREHOUSE_TABLES)
+
+
 def build_dim_startup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per startup with a dense surrogate key."""
     wh = open_warehouse(spark, source_dir)
@@ -129,6 +136,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the row count of each loaded table.
     """
     wh = open_warehouse(spark, source_dir)
+    tables = wh.tables()
     reports = output_store(spark, source_dir, "load_reports")
     reports.replace_many(
         {
@@ -138,7 +146,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
         }
     )
     store = warehouse_store(spark, source_dir)
-    written = store.replace_many(wh.tables(), validate=validation.require_clean_warehouse)
+    written = store.replace_many(tables, validate=validation.require_clean_warehouse)
     return validation.loaded_counts(written)
 
 

@@ -186,3 +186,19 @@ class TableStore:
         path = self.stage(table, rows)
         self.commit({table: [*folders, path]})
         return self.spark.read.parquet(path)
+
+    def ensure_tables(self, declared: dict) -> list[str]:
+        """Create each declared table that does not exist yet, empty, in one commit.
+
+        ``declared`` maps table names to schemas.  Existing tables are left
+        alone.  Returns the names created.
+        """
+        current = self.manifest()
+        missing = [name for name in declared if name not in current]
+        staged = {
+            name: self.stage(name, self.spark.createDataFrame([], declared[name]))
+            for name in missing
+        }
+        if staged:
+            self.commit(staged)
+        return missing

@@ -37,9 +37,14 @@ def read_sources(
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV whose fields may hold quoted commas and long text."""
+    """Read a header CSV whose fields may hold quoted commas, newlines and long text.
+
+    An unquoted empty field is null and a quoted empty field (``""``) an
+    empty string, as :func:`write_csv` writes them.
+    """
     return (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)

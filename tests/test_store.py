@@ -34,3 +34,29 @@ def test_append_keeps_earlier_rows(spark, tmp_path):
     store.append("t", spark.createDataFrame([(4,)], "x int"))
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2, 3, 4]
     assert len(store.paths("t")) == 3
+
+
+def test_ensure_tables_creates_only_missing(spark, tmp_path):
+    from seedstack.sources import schemas
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    store.replace("dim_date", spark.createDataFrame([], schemas.DIM_DATE))
+    created = store.ensure_tables(schemas.WAREHOUSE_TABLES)
+    assert sorted(created) == sorted(set(schemas.WAREHOUSE_TABLES) - {"dim_date"})
+    assert store.read("fact_funding").schema.names == schemas.columns(schemas.FACT_FUNDING)
+    assert store.ensure_tables(schemas.WAREHOUSE_TABLES) == []
+
+
+def test_csv_round_trip_keeps_commas_and_long_text(spark, tmp_path):
+    from seedstack.sources import schemas
+    from seedstack.sources.tables import read_csv, write_csv
+
+    # Made-up competitor rows with a comma, a quote, a newline and a long text.
+    rows = [("COMP000000", 'Acme, "Big" Co', "SaaS", 1.0, 2, 0.5, -1.5, "Seed", "x" * 5000),
+            ("COMP000001", "Line\nBreak", None, None, None, None, None, None, ""),
+            ("COMP1234567", "Plain", "FinTech", 3.0, 4, 1.5, 2.0, "Growth", "Brand, reach")]
+    df = spark.createDataFrame(rows, schemas.COMPETITORS)
+    path = str(tmp_path / "competitors.csv")
+    write_csv(df, path)
+    back = read_csv(spark, path, schemas.COMPETITORS)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
