@@ -60,3 +60,44 @@ def assign_sampled_key(fact: DataFrame, id_col: str, n_keys: int, seed: int, out
         return fact.withColumn(out, F.lit(None).cast("long"))
     drawn = F.pmod(hash_uint32("investor", seed, F.col(id_col)), F.lit(n_keys)) + F.lit(1)
     return fact.withColumn(out, drawn.cast("long"))
+
+
+# A key is hot when it holds more than this share of one shuffle partition's
+# fair load; at most MAX_HOT_KEYS such keys are split out.
+HOT_KEY_FACTOR = 4.0
+MAX_HOT_KEYS = 64
+
+
+def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys of ``df`` holding far more rows than an even share of one task.
+
+    One aggregate with map-side combining finds them; at most ``max_keys``
+    (the heaviest) come back, so the list is bounded whatever the data.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keyed = df.select(key).filter(F.col(key).isNotNull())
+    total = keyed.count()
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    threshold = max(HOT_KEY_FACTOR * total / max(parts, 1), 1.0)
+    heavy = counts.filter(F.col("n") > F.lit(threshold)).orderBy(F.col("n").desc()).limit(max_keys)
+    return [r[key] for r in heavy.collect()]
+
+
+def skew_aware_join(
+    big: DataFrame, small: DataFrame, key: str, how: str = "left", hot_from: DataFrame | None = None
+) -> DataFrame:
+    """Join ``big`` to ``small`` (unique on ``key``) with hot keys split out.
+
+    Rows of the hot keys join a broadcast of just those keys' rows of
+    ``small`` (at most :data:`MAX_HOT_KEYS` rows), so no task receives a hot
+    key's share of ``big``; all other rows take the ordinary shuffle join.
+    ``hot_from`` may name a cheaper DataFrame with the same key column (the
+    raw table) to find the hot keys in; they only steer the split.
+    """
+    hot = hot_keys(hot_from if hot_from is not None else big, key)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.filter(is_hot).join(F.broadcast(small.filter(is_hot)), key, how)
+    rest = big.filter(~is_hot | F.col(key).isNull()).join(small.filter(~is_hot), key, how)
+    return hot_part.unionByName(rest)

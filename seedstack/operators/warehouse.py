@@ -41,7 +41,12 @@ from seedstack.operators.cleaning import (
     tag_source,
 )
 from seedstack.operators.keys import with_dense_key
-from seedstack.operators.lookups import assign_sampled_key, broadcast_if_bounded, date_key
+from seedstack.operators.lookups import (
+    assign_sampled_key,
+    broadcast_if_bounded,
+    date_key,
+    skew_aware_join,
+)
 from seedstack.settings import checkpoint_root
 from seedstack.sources import schemas
 
@@ -259,7 +264,10 @@ class Warehouse:
         rounds = dedup_by_key(self.source("funding_rounds"), ["funding_id"]).withColumn(
             "date", parse_iso_date("funding_date")
         )
-        joined = rounds.join(self._startup_lookup(with_key, carry), "startup_id", "left")
+        joined = skew_aware_join(
+            rounds, self._startup_lookup(with_key, carry), "startup_id",
+            hot_from=self.source("funding_rounds"),
+        )
         reason = (
             F.when(~positive("amount_raised"), F.lit("non_positive_amount"))
             .when(F.col("_known").isNull(), F.lit("unknown_startup"))
@@ -318,7 +326,10 @@ class Warehouse:
         rows = dedup_by_key(self.source("revenue_metrics"), ["metric_id"]).withColumn(
             "date", parse_iso_date("reporting_date")
         )
-        joined = rows.join(self._startup_lookup(with_key, carry), "startup_id", "left")
+        joined = skew_aware_join(
+            rows, self._startup_lookup(with_key, carry), "startup_id",
+            hot_from=self.source("revenue_metrics"),
+        )
         reason = F.when(F.col("_known").isNull(), F.lit("unknown_startup")).when(
             F.col("date").isNull(), F.lit("bad_date")
         )

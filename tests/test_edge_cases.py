@@ -285,3 +285,19 @@ def test_projection_matches_repeated_roll_forward(spark, steps):
     if steps == 6:
         assert proj[(2, 2)].monthly_revenue == 55000.0 and proj[(2, 2)].customer_count == 105
         assert proj[(2, 6)].reporting_date == "2026-12-01"
+
+
+def test_skew_aware_join_matches_plain_join(spark):
+    from seedstack.operators.lookups import hot_keys, skew_aware_join
+
+    # Made-up rows: key 1 holds a third of them, some keys have no match, some are null.
+    big = spark.createDataFrame(
+        [(1, i) for i in range(3000)] + [(k % 500 + 2, i) for i in range(6000)] + [(None, 0), (9999, 1)],
+        "k long, v long",
+    )
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 600)], "k long, name string")
+    assert 1 in hot_keys(big, "k")
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, skew_aware_join(big, small, "k", how).collect()), key=str)
+        want = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
+        assert got == want
