@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seedstack.operators import features as feat
 from seedstack.operators import models
 from seedstack.plans.common import open_warehouse, output_store
+from seedstack.plans.warehouse_jobs import with_warehouse_sql
 
 
 def _models_store(spark: SparkSession, source_dir: str):
@@ -191,3 +192,110 @@ def model_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("model", "split", F.explode("m").alias("x")).select(
         "model", "split", "x.metric", "x.value"
     )
+
+
+# Reference SQL (DuckDB, over the raw sources registered as views).
+
+STARTUP_FEATURES_SQL = with_warehouse_sql(
+    """
+SELECT startup_id, sum(amount_raised::DECIMAL(20,2))::DOUBLE AS total_raised,
+       count(*)::BIGINT AS funding_rounds, max(valuation) AS max_valuation,
+       coalesce(sum(number_of_investors), 0)::BIGINT AS total_investors,
+       max(industry) AS industry, max(stage) AS stage, max(business_model) AS business_model,
+       (CASE WHEN max(stage) IN ('Series B', 'Series C', 'Growth')
+                  AND sum(amount_raised::DECIMAL(20,2))::DOUBLE > 5000000 THEN 1 ELSE 0 END)::INTEGER
+         AS is_successful
+FROM funding_star GROUP BY startup_id
+"""
+)
+
+CATEGORY_CODES_CTE_SQL = """
+, category_values AS (
+  SELECT DISTINCT 'industry' AS column_name, industry AS value FROM funding_star WHERE industry IS NOT NULL
+  UNION ALL SELECT DISTINCT 'round_type', round_type FROM funding_star WHERE round_type IS NOT NULL
+  UNION ALL SELECT DISTINCT 'investor_type', investor_type FROM funding_star WHERE investor_type IS NOT NULL
+  UNION ALL SELECT DISTINCT 'stage', stage FROM funding_star WHERE stage IS NOT NULL
+  UNION ALL SELECT DISTINCT 'business_model', business_model FROM funding_star WHERE business_model IS NOT NULL),
+category_codes AS (
+  SELECT column_name, value,
+         (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INTEGER AS code
+  FROM category_values)
+"""
+CATEGORY_CODES_SQL = with_warehouse_sql(CATEGORY_CODES_CTE_SQL + "SELECT * FROM category_codes")
+
+HOLDOUT_SPLIT_SQL = with_warehouse_sql(
+    """
+SELECT funding_id,
+       CASE WHEN ('0x' || substr(md5('split:42:' || funding_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.3
+            THEN 'test' ELSE 'train' END AS split
+FROM funding_star
+"""
+)
+
+MEDIAN_CTE_SQL = """
+, medians AS (
+  SELECT median(valuation) AS mv, median(valuation_multiple) AS mm FROM funding_star)
+"""
+MEDIAN_IMPUTED_ROUNDS_SQL = with_warehouse_sql(
+    MEDIAN_CTE_SQL
+    + """
+SELECT funding_id, coalesce(valuation, mv) AS valuation_filled,
+       coalesce(valuation_multiple, mm) AS valuation_multiple_filled
+FROM funding_star, medians
+"""
+)
+
+FUNDING_FEATURES_SQL = with_warehouse_sql(
+    MEDIAN_CTE_SQL
+    + CATEGORY_CODES_CTE_SQL
+    + """
+, years AS (SELECT min(year) AS lo, max(year) AS hi FROM funding_star),
+base AS (
+  SELECT f.funding_id, f.employee_count::DOUBLE AS e, f.number_of_investors::DOUBLE AS n,
+         coalesce(f.valuation, m.mv) AS v, coalesce(f.valuation_multiple, m.mm) AS mult,
+         ci.code::DOUBLE AS ic, cr.code::DOUBLE AS rc, ct.code::DOUBLE AS tc, cs.code::DOUBLE AS sc,
+         (f.year - y.lo)::DOUBLE / (y.hi - y.lo + 1) AS yn, f.quarter::DOUBLE AS q,
+         ln(1 + f.amount_raised) AS target
+  FROM funding_star f CROSS JOIN medians m CROSS JOIN years y
+  LEFT JOIN category_codes ci ON ci.column_name = 'industry' AND ci.value = f.industry
+  LEFT JOIN category_codes cr ON cr.column_name = 'round_type' AND cr.value = f.round_type
+  LEFT JOIN category_codes ct ON ct.column_name = 'investor_type' AND ct.value = f.investor_type
+  LEFT JOIN category_codes cs ON cs.column_name = 'stage' AND cs.value = f.stage)
+SELECT funding_id, coalesce(e, 0) AS employee_count, coalesce(n, 0) AS number_of_investors,
+       coalesce(v, 0) AS valuation_filled, coalesce(v * v, 0) AS valuation_squared,
+       coalesce(ln(1 + v), 0) AS valuation_log, coalesce(mult, 0) AS valuation_multiple_filled,
+       coalesce(n * e, 0) AS investors_x_employees, coalesce(v / (n + 1), 0) AS valuation_per_investor,
+       coalesce(v / (e + 1), 0) AS valuation_per_employee, coalesce(ic, 0) AS industry_encoded,
+       coalesce(rc, 0) AS round_encoded, coalesce(tc, 0) AS investor_type_encoded,
+       coalesce(sc, 0) AS stage_encoded, coalesce(yn, 0) AS year_normalized,
+       coalesce(q, 0) AS quarter_encoded, target
+FROM base
+"""
+)
+
+INVESTOR_METRICS_CTE_SQL = """
+, investor_metrics AS (
+  SELECT investor_name, count(*)::BIGINT AS deal_count,
+         sum(amount_raised::DECIMAL(20,2))::DOUBLE AS total_invested, avg(valuation) AS avg_valuation,
+         arg_min(investor_type, funding_id) AS investor_type,
+         arg_min(investment_focus, funding_id) AS investment_focus,
+         sum(amount_raised::DECIMAL(20,2))::DOUBLE / count(*) AS avg_investment
+  FROM funding_star WHERE investor_name IS NOT NULL GROUP BY investor_name)
+"""
+INVESTOR_METRICS_SQL = with_warehouse_sql(INVESTOR_METRICS_CTE_SQL + "SELECT * FROM investor_metrics")
+
+STANDARDIZED_INVESTOR_FEATURES_SQL = with_warehouse_sql(
+    INVESTOR_METRICS_CTE_SQL
+    + """
+, filled AS (
+  SELECT investor_name, coalesce(deal_count::DOUBLE, 0) AS a, coalesce(total_invested, 0) AS b,
+         coalesce(avg_investment, 0) AS c, coalesce(avg_valuation, 0) AS d
+  FROM investor_metrics)
+SELECT investor_name,
+       (a - avg(a) OVER ()) / coalesce(nullif(stddev_pop(a) OVER (), 0), 1) AS z_deal_count,
+       (b - avg(b) OVER ()) / coalesce(nullif(stddev_pop(b) OVER (), 0), 1) AS z_total_invested,
+       (c - avg(c) OVER ()) / coalesce(nullif(stddev_pop(c) OVER (), 0), 1) AS z_avg_investment,
+       (d - avg(d) OVER ()) / coalesce(nullif(stddev_pop(d) OVER (), 0), 1) AS z_avg_valuation
+FROM filled
+"""
+)
