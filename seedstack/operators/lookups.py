@@ -84,7 +84,12 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
 
 
 def skew_aware_join(
-    big: DataFrame, small: DataFrame, key: str, how: str = "left", hot_from: DataFrame | None = None
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_from: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (unique on ``key``) with hot keys split out.
 
@@ -92,9 +97,11 @@ def skew_aware_join(
     ``small`` (at most :data:`MAX_HOT_KEYS` rows), so no task receives a hot
     key's share of ``big``; all other rows take the ordinary shuffle join.
     ``hot_from`` may name a cheaper DataFrame with the same key column (the
-    raw table) to find the hot keys in; they only steer the split.
+    raw table) to find the hot keys in, and ``hot`` a list found before;
+    they only steer the split.
     """
-    hot = hot_keys(hot_from if hot_from is not None else big, key)
+    if hot is None:
+        hot = hot_keys(hot_from if hot_from is not None else big, key)
     if not hot:
         return big.join(small, key, how)
     is_hot = F.col(key).isin(hot)

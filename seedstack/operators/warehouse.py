@@ -45,10 +45,12 @@ from seedstack.operators.lookups import (
     assign_sampled_key,
     broadcast_if_bounded,
     date_key,
+    hot_keys,
     skew_aware_join,
 )
 from seedstack.settings import checkpoint_root
 from seedstack.sources import schemas
+from seedstack.sources.store import run_concurrently
 
 REVENUE_MEASURES = [
     "monthly_revenue",
@@ -87,7 +89,10 @@ class Warehouse:
 
     ``sources`` maps raw source names to DataFrames with the declared
     schemas.  ``seed`` drives the repeatable investor draw; ``calendar_as_of``
-    centres the calendar when no source has a date.
+    centres the calendar when no source has a date.  With ``stage_checked``
+    (the full load) the checked funding and revenue rows are written once and
+    reused by the calendar, the facts and the reports; single-table jobs
+    leave it off and build only what they need.
     """
 
     def __init__(
@@ -96,12 +101,15 @@ class Warehouse:
         sources: Mapping[str, DataFrame],
         seed: int = settings.DEFAULT_SEED,
         calendar_as_of: dt.date = settings.CALENDAR_AS_OF,
+        stage_checked: bool = False,
     ):
         self.spark = spark
+        self.stage_checked = stage_checked
         self.sources = dict(sources)
         self.seed = seed
         self.calendar_as_of = calendar_as_of
         self._stage_dir: str | None = None
+        self._hot: dict[str, list] = {}
         self._staged = 0
 
     @classmethod
@@ -113,6 +121,21 @@ class Warehouse:
     def source(self, name: str) -> DataFrame:
         return self.sources[name]
 
+    def prefetch(self) -> None:
+        """Compute the build's independent scalars together, one thread each.
+
+        They are small jobs (hot keys, investor count, newest snapshot) that
+        would otherwise run one after another.
+        """
+        run_concurrently(
+            [
+                lambda: self._hot_startups("funding_rounds"),
+                lambda: self._hot_startups("revenue_metrics"),
+                lambda: self.investor_count,
+                lambda: self.newest_snapshot_id,
+            ]
+        )
+
     # Dimensions ---------------------------------------------------------
 
     @cached_property
@@ -176,8 +199,7 @@ class Warehouse:
         Funding dates count for every distinct round with a positive amount
         (whether or not its startup is known); revenue dates for every row.
         """
-        staged = "funding_checked" in self.__dict__ and "revenue_checked" in self.__dict__
-        if staged:
+        if self.stage_checked:
             # Reuse the staged rows when the full load has built them.
             funding = self.funding_checked.filter(
                 F.coalesce(F.col("reason") != F.lit("non_positive_amount"), F.lit(True))
@@ -226,6 +248,12 @@ class Warehouse:
 
     # Startup resolution -------------------------------------------------
 
+    def _hot_startups(self, table: str) -> list:
+        """Startup ids holding an outsized share of ``table``, found once per build."""
+        if table not in self._hot:
+            self._hot[table] = hot_keys(self.source(table), "startup_id")
+        return self._hot[table]
+
     def _startup_lookup(self, with_key: bool, carry: list[str]) -> DataFrame:
         dim = self.dim_startup if with_key else self.startups_clean
         cols = ["startup_id", *(["startup_key"] if with_key else []), *carry]
@@ -250,12 +278,22 @@ class Warehouse:
     @cached_property
     def funding_checked(self) -> DataFrame:
         """Distinct rounds with startup key, parsed date and first failing reason."""
-        return self._stage(self._funding_checked(with_key=True, carry=[]))
+        checked = self._funding_checked(with_key=True, carry=[])
+        return self._stage(checked) if self.stage_checked else checked
 
     @cached_property
     def revenue_checked(self) -> DataFrame:
         """Distinct revenue rows with startup key, parsed date and first failing reason."""
-        return self._stage(self._revenue_checked(with_key=True, carry=[]))
+        checked = self._revenue_checked(with_key=True, carry=[])
+        return self._stage(checked) if self.stage_checked else checked
+
+    def _checked_for_reports(self, kind: str) -> DataFrame:
+        if self.stage_checked:
+            return self.funding_checked if kind == "funding" else self.revenue_checked
+        # Reports need no surrogate keys; skip numbering the startups.
+        if kind == "funding":
+            return self._funding_checked(with_key=False, carry=[])
+        return self._revenue_checked(with_key=False, carry=[])
 
     # Funding ------------------------------------------------------------
 
@@ -266,7 +304,7 @@ class Warehouse:
         )
         joined = skew_aware_join(
             rounds, self._startup_lookup(with_key, carry), "startup_id",
-            hot_from=self.source("funding_rounds"),
+            hot=self._hot_startups("funding_rounds"),
         )
         reason = (
             F.when(~positive("amount_raised"), F.lit("non_positive_amount"))
@@ -296,7 +334,7 @@ class Warehouse:
     @cached_property
     def funding_rejects(self) -> DataFrame:
         """Distinct rounds the load rejects, with the first failing reason."""
-        checked = self.funding_checked
+        checked = self._checked_for_reports("funding")
         return checked.filter(F.col("reason").isNotNull()).select(
             "funding_id", "reason", "startup_id", "round_type", "amount_raised",
             "valuation", "funding_date", "lead_investor", "number_of_investors",
@@ -328,7 +366,7 @@ class Warehouse:
         )
         joined = skew_aware_join(
             rows, self._startup_lookup(with_key, carry), "startup_id",
-            hot_from=self.source("revenue_metrics"),
+            hot=self._hot_startups("revenue_metrics"),
         )
         reason = F.when(F.col("_known").isNull(), F.lit("unknown_startup")).when(
             F.col("date").isNull(), F.lit("bad_date")
@@ -370,8 +408,8 @@ class Warehouse:
         """Raw rows the load drops, per table and first failing reason."""
         funding_raw = self.source("funding_rounds").agg(F.count(F.lit(1)).alias("n"))
         revenue_raw = self.source("revenue_metrics").agg(F.count(F.lit(1)).alias("n"))
-        funding = self.funding_checked
-        revenue = self.revenue_checked
+        funding = self._checked_for_reports("funding")
+        revenue = self._checked_for_reports("revenue")
 
         def by_reason(checked: DataFrame, raw: DataFrame, table: str) -> DataFrame:
             # Copies beyond the first = raw rows minus distinct rows.
@@ -434,9 +472,10 @@ class Warehouse:
     # The seven tables ----------------------------------------------------
 
     def tables(self) -> dict[str, DataFrame]:
-        # Stage the checked facts first so the calendar and the reports reuse them.
-        self.funding_checked
-        self.revenue_checked
+        self.prefetch()
+        if self.stage_checked:
+            # Stage the checked facts first so the calendar and the reports reuse them.
+            run_concurrently([lambda: self.funding_checked, lambda: self.revenue_checked])
         return {
             "dim_startup": self.dim_startup,
             "dim_investor": self.dim_investor,

@@ -135,16 +135,14 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     leaves the previous warehouse current; a rerun builds identical tables.
     Returns the row count of each loaded table.
     """
-    wh = open_warehouse(spark, source_dir)
+    wh = open_warehouse(spark, source_dir, stage_checked=True)
     tables = wh.tables()
-    reports = output_store(spark, source_dir, "load_reports")
-    reports.replace_many(
-        {
-            "source_violations": validation.source_violations(wh.sources),
-            "source_counts": validation.table_counts(wh.sources),
-            "reject_counts": wh.reject_counts,
-        }
-    )
+    reports = {
+        "source_violations": validation.source_violations(wh.sources),
+        "source_counts": validation.table_counts(wh.sources),
+        "reject_counts": wh.reject_counts,
+    }
+    output_store(spark, source_dir, "load_reports").replace_many(reports)
     store = warehouse_store(spark, source_dir)
     written = store.replace_many(tables, validate=validation.require_clean_warehouse)
     return validation.loaded_counts(written)

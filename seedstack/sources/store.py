@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +80,18 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return fs.read_text(path) if fs.exists(path) else None
 
 
+def run_concurrently(tasks: list[Callable], max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads; results in order.
+
+    Each action is its own job; running them together keeps the executors
+    busy when each job alone has too few tasks to fill them.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 class TableStore:
     """A folder of versioned Parquet tables switched together by manifests."""
 
@@ -156,7 +169,9 @@ class TableStore:
         ``validate`` receives the written tables and raises to abort; in that
         case nothing becomes visible and the previous tables stay current.
         """
-        staged = {name: self.stage(name, df) for name, df in tables.items()}
+        staged = dict(
+            zip(tables, run_concurrently([lambda n=n, d=d: self.stage(n, d) for n, d in tables.items()]))
+        )
         written = {name: self.spark.read.parquet(path) for name, path in staged.items()}
         if validate is not None:
             validate(written)
