@@ -121,7 +121,8 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return written["headline_kpis"]
 
 
-# Reference SQL (DuckDB, over the raw sources registered as views).
+# Equivalent SQL for DuckDB, over the raw sources registered as views; tests
+# compare each job with it.
 
 FUNDING_KPIS_SQL = with_warehouse_sql(
     """

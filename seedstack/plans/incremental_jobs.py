@@ -94,7 +94,8 @@ def insert_missing_indicator(
     return incremental.append_month_if_absent(indicators, reading, as_of)
 
 
-# Reference SQL (DuckDB, over the raw sources registered as views).
+# Equivalent SQL for DuckDB, over the raw sources registered as views; tests
+# compare each job with it.
 
 MARKET_TRENDS_INSERT_MISSING_SQL = with_warehouse_sql(
     INDUSTRY_QUARTER_TRENDS_CTE_SQL

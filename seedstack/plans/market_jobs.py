@@ -163,7 +163,8 @@ def sorted_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw sources registered as views).
+# Equivalent SQL for DuckDB, over the raw sources registered as views; tests
+# compare each job with it.
 
 MARKET_SNAPSHOT_CTES_SQL = f"""
 bars AS (

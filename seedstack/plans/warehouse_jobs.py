@@ -148,8 +148,8 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.loaded_counts(written)
 
 
-# Reference SQL (DuckDB, over the raw sources registered as views under their
-# names).  It restates each table in plain SQL so tests can compare.
+# Equivalent SQL for DuckDB, over the raw sources registered as views under their
+# names); it restates each table in plain SQL so tests can compare.
 
 
 def iso_date_sql(col: str) -> str:

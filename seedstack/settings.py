@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Default reference times of the refresh and update jobs.
+# Default as-of times of the refresh and update jobs.
 MARKET_AS_OF = _dt.datetime(2026, 6, 30, 23, 59, 59)
 CALENDAR_AS_OF = _dt.date(2026, 7, 1)
 SOURCE_UPDATE_AS_OF = _dt.date(2026, 7, 15)

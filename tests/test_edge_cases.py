@@ -1,4 +1,7 @@
-"""Edge cases on small rows the tests build, odd rows included."""
+"""Edge cases on small rows the tests build, odd rows included.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 

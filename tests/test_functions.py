@@ -1,4 +1,7 @@
-"""Column functions on small hand-made rows, including odd ones."""
+"""Column functions on small hand-made rows, including odd ones.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,9 @@
 """Model checks on rows the tests build: the models beat constant guesses,
 importances sum to one and planted clusters are recovered.  The metric
-formulas are checked against predictions made by a formula."""
+formulas are checked against predictions made by a formula.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
