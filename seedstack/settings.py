@@ -38,6 +38,11 @@ SOURCE_MARKET = "API_YahooFinance"
 
 OUTPUT_DIR_CONF = "spark.seedstack.output.dir"
 
+# Version of the stored layout (tables, stream state, trained scores).  A
+# change of any stored schema or state bumps it, so a new release never
+# resumes from state an older one wrote.
+STORAGE_LAYOUT = "layout-2"
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -71,7 +76,7 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         root = checkpoint_root(spark) + "/seedstack"
         spark.conf.set(OUTPUT_DIR_CONF, root)
-    return root.rstrip("/")
+    return f"{root.rstrip('/')}/{STORAGE_LAYOUT}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -48,7 +48,8 @@ def test_regressor_beats_constant(spark):
         rows.append((i, *x, target))
     schema = "funding_id long, " + ", ".join(f"{c} double" for c in cols) + ", target double"
     df = spark.createDataFrame(rows, schema)
-    run = models.train_amount_ensemble(df, size=models.EnsembleSize(20, 6, 20, 3))
+    # 150 trees train as two sub-forests of 100 and 50 trees.
+    run = models.train_amount_ensemble(df, size=models.EnsembleSize(150, 4, 10, 3))
     metrics = {r.split: r for r in models.regression_metrics(run.scored).collect()}
     assert metrics["test"].r2 > 0
     assert math.isclose(sum(v for _, v in run.importances), 1.0)
