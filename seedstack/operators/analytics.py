@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedstack.functions import exact_sum, quarter_label, round_half_even
+from seedstack.operators.lookups import broadcast_if_bounded
 
 
 def _share(col: str) -> F.Column:
@@ -116,8 +117,9 @@ def valuation_multiple_by_stage(star: DataFrame) -> DataFrame:
             "_hi": F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")),
         }
     )
-    # One row per stage on the right: a handful of rows.
-    joined = hist.join(F.broadcast(limits), "stage")
+    # One row per stage on the right; broadcast once the count proves it small.
+    limits = limits.persist()
+    joined = hist.join(broadcast_if_bounded(limits, limits.count()), "stage")
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
     whiskers = joined.groupBy("stage").agg(
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),

@@ -88,11 +88,12 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     if not all(store.exists(t) for t in WAREHOUSE_TABLE_NAMES):
         warehouse_load(spark, source_dir)
     tables = {t: store.read(t) for t in WAREHOUSE_TABLE_NAMES}
+    days = tables["dim_date"].count()
     out = output_store(spark, source_dir, "dashboard")
     stars = out.replace_many(
         {
-            "funding_star": funding_star_from_tables(tables),
-            "revenue_star": revenue_star_from_tables(tables),
+            "funding_star": funding_star_from_tables(tables, days),
+            "revenue_star": revenue_star_from_tables(tables, days),
         }
     )
     fstar, rstar = stars["funding_star"], stars["revenue_star"]

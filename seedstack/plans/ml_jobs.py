@@ -161,15 +161,23 @@ def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.segment_profile(segments, investor_metrics(spark, source_dir))
 
 
-def model_training_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_training_run(spark: SparkSession, source_dir: str, retrain: bool = False) -> DataFrame:
     """Train all three models and report their headline scores.
 
     One row per (model, metric): classifier test accuracy and positive rate,
     ensemble test R-squared and MAE, and the number of investors per segment.
+    Models already trained for these sources are reused unless ``retrain``.
     """
-    classifier = train_classifier(spark, source_dir)
-    regressor = train_regressor(spark, source_dir)
-    segments = train_segments(spark, source_dir)
+    store = _models_store(spark, source_dir)
+
+    def run(train, table):
+        if retrain or not store.exists(table):
+            return train(spark, source_dir)
+        return {table: store.read(table)}
+
+    classifier = run(train_classifier, "classifier_scores")
+    regressor = run(train_regressor, "regressor_scores")
+    segments = run(train_segments, "investor_segments")
     cls = models.classification_metrics(classifier["classifier_scores"]).select(
         F.lit("success_classifier").alias("model"), "split",
         F.array(
