@@ -52,3 +52,20 @@ def test_keys_dense_and_calendar_gapless(spark, odd):
         assert stats[0] == stats[1] == stats[3] and (stats[2] == 1 or stats[0] == 0)
     cal = wh.dim_date.agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
     assert cal[0] == (cal[2] - cal[1]).days + 1
+
+
+def test_empty_sources_give_empty_outputs(spark, tmp_path):
+    from seedstack.plans import dashboard_jobs, market_jobs, ml_jobs
+    from seedstack.sources import schemas
+
+    src = str(tmp_path / "empty")
+    for name, schema in schemas.RAW_SOURCES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{src}/{name}.parquet")
+    counts = {r.table_name: r.row_count for r in warehouse_jobs.warehouse_load(spark, src).collect()}
+    assert counts["dim_date"] == 731 and counts["fact_funding"] == 0
+    kpis = dashboard_jobs.dashboard_refresh(spark, src).first()
+    assert kpis.total_raised == 0.0 and kpis.total_deals == 0 and kpis.avg_deal_size is None
+    assert market_jobs.market_refresh(spark, src).count() == 0
+    assert market_jobs.market_summary(spark, src).first().tickers == 0
+    assert ml_jobs.success_classifier(spark, src).count() == 0
+    assert ml_jobs.investor_segments(spark, src).count() == 0
