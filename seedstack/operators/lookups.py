@@ -64,7 +64,7 @@ def assign_sampled_key(fact: DataFrame, id_col: str, n_keys: int, seed: int, out
 
 # A key is hot when it holds more than this share of one shuffle partition's
 # fair load; at most MAX_HOT_KEYS such keys are split out.
-HOT_KEY_FACTOR = 4.0
+HOT_KEY_FACTOR = 2.0
 MAX_HOT_KEYS = 64
 
 

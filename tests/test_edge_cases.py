@@ -295,7 +295,7 @@ def test_skew_aware_join_matches_plain_join(spark):
 
     # Made-up rows: key 1 holds a third of them, some keys have no match, some are null.
     big = spark.createDataFrame(
-        [(1, i) for i in range(3000)] + [(k % 500 + 2, i) for i in range(6000)] + [(None, 0), (9999, 1)],
+        [(1, i) for i in range(3000)] + [(i % 500 + 2, i) for i in range(6000)] + [(None, 0), (9999, 1)],
         "k long, v long",
     )
     small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 600)], "k long, name string")
