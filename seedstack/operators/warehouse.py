@@ -152,8 +152,9 @@ class Warehouse:
         keyed = with_dense_key(
             self.startups_clean, "startup_id", "startup_key",
             bounds_from=self.source("startups"),
-        )
-        return keyed.select(*schemas.columns(schemas.DIM_STARTUP))
+        ).select(*schemas.columns(schemas.DIM_STARTUP))
+        # Both facts resolve against it; in the full load, number it once.
+        return self._stage(keyed) if self.stage_checked else keyed
 
     @cached_property
     def investors_clean(self) -> DataFrame:

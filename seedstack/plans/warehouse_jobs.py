@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedstack.operators import validation
 from seedstack.sources import schemas
+from seedstack.sources.store import run_concurrently
 from seedstack.plans.common import open_warehouse, output_store, warehouse_store, write_and_read
 
 
@@ -142,9 +143,14 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
         "source_counts": validation.table_counts(wh.sources),
         "reject_counts": wh.reject_counts,
     }
-    output_store(spark, source_dir, "load_reports").replace_many(reports)
     store = warehouse_store(spark, source_dir)
-    written = store.replace_many(tables, validate=validation.require_clean_warehouse)
+    # The reports and the warehouse tables are independent writes.
+    _, written = run_concurrently(
+        [
+            lambda: output_store(spark, source_dir, "load_reports").replace_many(reports),
+            lambda: store.replace_many(tables, validate=validation.require_clean_warehouse),
+        ]
+    )
     return validation.loaded_counts(written)
 
 
