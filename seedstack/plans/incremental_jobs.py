@@ -60,16 +60,28 @@ def latest_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append one new monthly report per startup to revenue_metrics.
 
-    Returns the appended rows.
+    Returns the month's new reports.  A startup that already has a report
+    for the month in the growing table is not appended again, so a rerun
+    adds nothing.
     """
     revenue = read_source(spark, source_dir, "revenue_metrics")
     rows = incremental.roll_forward(
         read_source(spark, source_dir, "startups"), revenue, ROLL_FORWARD_MONTH
-    )
+    ).select(*schemas.columns(schemas.REVENUE_METRICS))
     store = sources_store(spark, source_dir)
     if not store.exists("revenue_metrics"):
         store.register("revenue_metrics", f"{source_dir.rstrip('/')}/revenue_metrics.parquet")
-    return store.append("revenue_metrics", rows.select(*schemas.columns(schemas.REVENUE_METRICS)))
+    month = ROLL_FORWARD_MONTH.isoformat()
+    present = (
+        store.read("revenue_metrics", schemas.REVENUE_METRICS)
+        .filter(F.col("reporting_date") == F.lit(month))
+        .select("startup_id", "reporting_date")
+        .distinct()
+    )
+    fresh = rows.join(present, ["startup_id", "reporting_date"], "left_anti")
+    if not fresh.isEmpty():
+        store.append("revenue_metrics", fresh)
+    return rows
 
 
 def revenue_projection(spark: SparkSession, source_dir: str) -> DataFrame:

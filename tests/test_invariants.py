@@ -69,3 +69,16 @@ def test_empty_sources_give_empty_outputs(spark, tmp_path):
     assert market_jobs.market_summary(spark, src).first().tickers == 0
     assert ml_jobs.success_classifier(spark, src).count() == 0
     assert ml_jobs.investor_segments(spark, src).count() == 0
+
+
+def test_roll_forward_rerun_appends_nothing(spark, smallest):
+    from seedstack.plans import incremental_jobs
+
+    first = incremental_jobs.revenue_roll_forward(spark, smallest).collect()
+    store = incremental_jobs.sources_store(spark, smallest)
+    size = store.read("revenue_metrics").count()
+    second = incremental_jobs.revenue_roll_forward(spark, smallest).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert store.read("revenue_metrics").count() == size
+    raw = spark.read.parquet(f"{smallest}/revenue_metrics.parquet").count()
+    assert size == raw + len(first)
