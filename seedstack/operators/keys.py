@@ -5,9 +5,10 @@ one task, and ``monotonically_increasing_id`` is neither dense nor stable
 across runs.  Both methods here number the rows in parallel:
 
 * a single numeric order column: fix range boundaries once from approximate
-  quantiles, number rows inside each range with ``row_number``, and add the
-  running count of the earlier ranges (a table with one row per range,
-  broadcast because its size is the number of ranges);
+  quantiles (a few ranges per shuffle partition), number rows inside each
+  range with ``row_number``, and add the running count of the earlier
+  ranges (a table with one row per range, broadcast because its size is the
+  number of ranges, not of rows);
 * any other ordering: range-partition and sort, checkpoint so the partitions
   are fixed, then add per-partition offsets to the position within the
   partition.
@@ -26,10 +27,17 @@ from pyspark.sql.types import NumericType
 from seedstack.settings import checkpoint_root
 
 
+# Numbering ranges per shuffle partition: several small ranges per task keep
+# the tasks even when the ranges are spread by hashing.
+RANGES_PER_PARTITION = 4
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _range_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, parts)
+    return _shuffle_partitions(df) * RANGES_PER_PARTITION
 
 
 def _offsets(counts: DataFrame, bucket: str) -> DataFrame:
@@ -61,11 +69,11 @@ def _numeric_dense_key(
         bucketed = bucketed.withColumn("_range", F.col("_range").cast("int"))
     else:
         bucketed = df.withColumn("_range", F.lit(0))
-    # Range-partition on the range number so each range is one task's work and
-    # the window below needs no further exchange.
-    staged = bucketed.repartitionByRange(max(1, len(splits) - 1), "_range")
+    # The window hashes whole ranges to tasks.  The range number is already
+    # fixed, so there is no sampling pass over the input (as a range
+    # repartition would need), and each task numbers a few ranges.
     w = Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first())
-    numbered = staged.withColumn("_pos", F.row_number().over(w))
+    numbered = bucketed.withColumn("_pos", F.row_number().over(w))
     counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
     offsets = F.broadcast(_offsets(counts, "_range"))
     out = numbered.join(offsets, "_range", "left").withColumn(
@@ -76,8 +84,7 @@ def _numeric_dense_key(
 
 def _generic_dense_key(df: DataFrame, order: list[Column], key_name: str) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    ranges = _range_count(df)
-    ordered = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(_shuffle_partitions(df), *order).sortWithinPartitions(*order)
     # Fix the partitions (and their order) in the shared checkpoint folder,
     # so positions and offsets are computed from the same partitions.  The
     # persist keeps the checkpoint from computing the sort a second time.
