@@ -82,3 +82,18 @@ def test_roll_forward_rerun_appends_nothing(spark, smallest):
     assert store.read("revenue_metrics").count() == size
     raw = spark.read.parquet(f"{smallest}/revenue_metrics.parquet").count()
     assert size == raw + len(first)
+
+
+def test_dashboard_refresh_writes_every_panel(spark, odd):
+    from seedstack.plans import dashboard_jobs
+    from seedstack.plans.common import output_store
+
+    dashboard_jobs.dashboard_refresh(spark, odd)
+    store = output_store(spark, odd, "dashboard")
+    panels = ["quarterly_funding", "funding_by_industry", "round_type_distribution",
+              "funding_by_investor_type", "valuation_multiple_by_stage", "top_countries",
+              "market_board", "funding_by_business_model", "top_industries", "headline_kpis"]
+    assert all(store.exists(p) for p in panels)
+    for name in ["top_industries", "valuation_multiple_by_stage", "funding_by_investor_type"]:
+        standalone = getattr(dashboard_jobs, name)(spark, odd)
+        assert _rows(store.read(name).select(*standalone.columns)) == _rows(standalone)
