@@ -138,5 +138,11 @@ def with_dense_key(
     ):
         out = _numeric_dense_key(df, cols[0], key_name, bounds_from)
     else:
-        out = _generic_dense_key(df, order, key_name)
+        # Count first: a small input is numbered directly instead of being
+        # range-partitioned and checkpointed.
+        rows = df.count()
+        if rows <= SMALL_INPUT_ROWS:
+            out = _small_dense_key(df, order, key_name)
+        else:
+            out = _generic_dense_key(df, order, key_name)
     return out.select(key_name, *original)

@@ -31,6 +31,17 @@ def test_numeric_keys_with_skewed_values(spark):
     assert _as_map(keyed, "k", "nat")[10**12 + 4] == 1005
 
 
+def test_text_keys_large_path(spark, monkeypatch):
+    from seedstack.operators import keys
+
+    monkeypatch.setattr(keys, "SMALL_INPUT_ROWS", 0)
+    names = [f"k{i:04d}" for i in range(300)][::-1]
+    df = spark.createDataFrame([(n,) for n in names], "nat string").repartition(5)
+    keyed = keys.with_dense_key(df, "nat", "k")
+    assert [r.nat for r in keyed.orderBy("k").collect()] == sorted(names)
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, 301))
+
+
 def test_text_keys_use_code_point_order(spark):
     names = ["b", "a", "B", "ä", "A ", "aa", "z"]
     df = spark.createDataFrame([(n,) for n in names], "nat string").repartition(3)
