@@ -3,7 +3,7 @@
 A Parquet overwrite deletes the old files before the new ones are complete,
 so a failed job would leave readers with nothing, and a job cannot overwrite
 a table it is still reading.  Instead every write goes to a new folder
-``<root>/<table>/v<N>``.  Only after all tables of one change are written and
+``<root>/<table>/v-<id>``.  Only after all tables of one change are written and
 validated is a new manifest ``<root>/_manifests/<M>.json`` created; it maps
 every table name to its current folder.  The highest manifest is the current
 state, so readers see either all the old tables or all the new ones, and a
@@ -18,9 +18,12 @@ same code works on local disk, HDFS and object stores.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,12 +66,37 @@ class _FS:
         finally:
             out.close()
 
+    def publish_text(self, p: str, text: str) -> bool:
+        """Make a complete new file appear at ``p``; False if ``p`` is taken.
+
+        The text is written under another name and renamed without overwriting,
+        so readers never see a part of it and one of two writers wins.
+        """
+        part = f"{p}.{uuid.uuid4().hex}.part"
+        self.create_text(part, text)
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        no_options = SparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            context.rename(self._p(part), self._p(p), no_options)
+            return True
+        except Py4JJavaError as error:
+            self.fs.delete(self._p(part), False)
+            if self.exists(p):
+                return False
+            raise error
+
     def list_names(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
         return [str(s.getPath().getName()) for s in self.fs.listStatus(self._p(p))]
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Make one small text file appear whole at ``path``; False if it is taken."""
+    return _FS(spark, path).publish_text(path, text)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create one small text file (a manifest or a report) at ``path``."""
     _FS(spark, path).create_text(path, text)
@@ -113,11 +141,12 @@ class TableStore:
 
         A table is one folder, or a list of folders when rows were appended.
         """
-        numbers = self._manifest_numbers()
-        if not numbers:
+        return self._mapping(max(self._manifest_numbers(), default=0))
+
+    def _mapping(self, number: int) -> dict[str, str | list[str]]:
+        if not number:
             return {}
-        text = self._fs.read_text(f"{self.root}/_manifests/{numbers[-1]}.json")
-        return json.loads(text)["tables"]
+        return json.loads(self._fs.read_text(f"{self.root}/_manifests/{number}.json"))["tables"]
 
     def exists(self, table: str) -> bool:
         return table in self.manifest()
@@ -135,29 +164,24 @@ class TableStore:
 
     # Writing -----------------------------------------------------------
 
-    def _next_version(self, table: str) -> int:
-        used = [0]
-        for name in self._fs.list_names(f"{self.root}/{table}"):
-            if name.startswith("v") and name[1:].isdigit():
-                used.append(int(name[1:]))
-        return max(used) + 1
-
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` into a new folder that no reader sees yet."""
-        path = f"{self.root}/{table}/v{self._next_version(table)}"
+        path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, paths: dict[str, str | list[str]]) -> None:
         """Switch the given tables to their staged folders in one step."""
-        numbers = self._manifest_numbers()
-        current = self.manifest()
-        current.update(paths)
-        number = (numbers[-1] + 1) if numbers else 1
-        self._fs.create_text(
-            f"{self.root}/_manifests/{number}.json",
-            json.dumps({"tables": current}, sort_keys=True),
-        )
+        self._switch(lambda current: {**current, **paths})
+
+    def _switch(self, change: Callable[[dict], dict]) -> None:
+        """Publish the changed mapping; start again when another writer was first."""
+        while True:
+            number = max(self._manifest_numbers(), default=0)
+            current = self._mapping(number)
+            text = json.dumps({"tables": change(current)}, sort_keys=True)
+            if self._fs.publish_text(f"{self.root}/_manifests/{number + 1}.json", text):
+                return
 
     def replace_many(
         self,
@@ -197,9 +221,13 @@ class TableStore:
 
         Returns the appended rows as written.
         """
-        folders = self.paths(table) if self.exists(table) else []
         path = self.stage(table, rows)
-        self.commit({table: [*folders, path]})
+
+        def added(current: dict) -> dict:
+            before = current.get(table, [])
+            return {**current, table: [*([before] if isinstance(before, str) else before), path]}
+
+        self._switch(added)
         return self.spark.read.parquet(path)
 
     def ensure_tables(self, declared: dict) -> list[str]:
