@@ -64,14 +64,18 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(file.name)
 
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that returns the columns of a batch's result."""
+def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict | None], schema: str, rows: int = 500) -> DataFrame:
+    """``mapInArrow`` for a function that returns the columns of a batch's result.
+
+    The function gets at most ``rows`` rows at a time, which bounds its memory.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (columns := make(batch)) is not None:
-                yield pa.RecordBatch.from_pydict(columns)
+            for begin in range(0, batch.num_rows, rows):
+                if (columns := make(batch.slice(begin, rows))) is not None:
+                    yield pa.RecordBatch.from_pydict(columns)
 
     return df.mapInArrow(run, schema)
 

@@ -31,8 +31,8 @@ from seedstack.llm.words import cut, find_words, grouped, word_at
 # slot another word takes is encoded again), and the length in bytes from which a
 # run is encoded prefix by prefix.
 BLOCK_BYTES = 1 << 20
-WORD_SLOTS = 1 << 22
-REMEMBERED_IDS = 1 << 24
+WORD_SLOTS = 1 << 21
+REMEMBERED_IDS = 1 << 23
 LONG_RUN = 256
 NEVER = np.iinfo(np.int32).max
 
@@ -254,7 +254,7 @@ class SubwordEncoder:
     def _words(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         """First byte and place in the table of every word."""
         at, hashes = find_words(np.frombuffer(raw, np.uint8), fold=False)
-        slot = (hashes >> np.uint64(42)).astype(np.int32)
+        slot = (hashes >> np.uint64(43)).astype(np.int32)
         own = self.slot_word[slot]
         unseen = np.flatnonzero(self.slot_hash[slot] != hashes)
         if len(unseen):
@@ -262,7 +262,7 @@ class SubwordEncoder:
             place = len(self.starts)
             self._learn([word_at(raw, begin) for begin in at[unseen[first]].tolist()])
             own[unseen] = place + of
-            slot = (new >> np.uint64(42)).astype(np.int32)
+            slot = (new >> np.uint64(43)).astype(np.int32)
             self.slot_hash[slot], self.slot_word[slot] = new, place + np.arange(len(new))
         return at, own
 
