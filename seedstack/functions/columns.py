@@ -30,7 +30,9 @@ def parse_iso_date(c: ColumnLike) -> Column:
 
 def parse_timestamp(c: ColumnLike, fmt: str = TIMESTAMP_FORMAT) -> Column:
     """Text to a timestamp without zone; unparseable text is null."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    c = _col(c)
+    # A cast from the session's zone would move the hours that this zone skips.
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), c.try_cast("timestamp_ntz"))
 
 
 def strip_text(c: ColumnLike) -> Column:

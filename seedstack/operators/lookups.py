@@ -62,24 +62,23 @@ def assign_sampled_key(fact: DataFrame, id_col: str, n_keys: int, seed: int, out
     return fact.withColumn(out, drawn.cast("long"))
 
 
-# A key is hot when it holds more than this share of one shuffle partition's
-# fair load; at most MAX_HOT_KEYS such keys are split out.
+# A key is hot when it holds more than this many times one shuffle partition's
+# fair load, so at most half as many keys as partitions can be hot.
 HOT_KEY_FACTOR = 2.0
-MAX_HOT_KEYS = 64
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
+def hot_keys(df: DataFrame, key: str) -> list:
     """Keys of ``df`` holding far more rows than an even share of one task.
 
-    One aggregate with map-side combining finds them; at most ``max_keys``
-    (the heaviest) come back, so the list is bounded whatever the data.
+    One aggregate with map-side combining finds them.  The threshold bounds
+    their number by the number of shuffle partitions, whatever the data.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = df.select(key).filter(F.col(key).isNotNull())
     total = keyed.count()
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     threshold = max(HOT_KEY_FACTOR * total / max(parts, 1), 1.0)
-    heavy = counts.filter(F.col("n") > F.lit(threshold)).orderBy(F.col("n").desc()).limit(max_keys)
+    heavy = counts.filter(F.col("n") > F.lit(threshold))
     return [r[key] for r in heavy.collect()]
 
 
@@ -94,7 +93,7 @@ def skew_aware_join(
     """Join ``big`` to ``small`` (unique on ``key``) with hot keys split out.
 
     Rows of the hot keys join a broadcast of just those keys' rows of
-    ``small`` (at most :data:`MAX_HOT_KEYS` rows), so no task receives a hot
+    ``small`` (fewer than there are shuffle partitions), so no task receives a hot
     key's share of ``big``; all other rows take the ordinary shuffle join.
     ``hot_from`` may name a cheaper DataFrame with the same key column (the
     raw table) to find the hot keys in, and ``hot`` a list found before;

@@ -16,6 +16,16 @@ def source_tag(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def source_state(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> str:
+    """A short name for the present files of some source tables: names, sizes and times."""
+    hadoop, seen = spark.sparkContext._jvm.org.apache.hadoop.fs, []
+    for table in tables:
+        path = hadoop.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        seen += [(table, f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files]
+    return hashlib.sha1(repr(sorted(seen)).encode("utf-8")).hexdigest()[:12]
+
+
 def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
     """The versioned warehouse built from ``source_dir``."""
     return TableStore(spark, f"{settings.job_dir(spark, 'warehouse')}/{source_tag(source_dir)}")

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from seedstack.operators import features as feat
 from seedstack.operators import models
-from seedstack.plans.common import open_warehouse, output_store
+from seedstack.plans.common import open_warehouse, output_store, source_state
 from seedstack.plans.warehouse_jobs import with_warehouse_sql
 
 
 def _models_store(spark: SparkSession, source_dir: str):
-    return output_store(spark, source_dir, "models")
+    """Models of the sources as they are now: changed files get a store of their own."""
+    state = source_state(spark, source_dir, ("startups", "funding_rounds", "investors"))
+    return output_store(spark, source_dir, f"models/{state}")
 
 
 def _star(spark: SparkSession, source_dir: str) -> DataFrame:

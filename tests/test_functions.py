@@ -115,3 +115,13 @@ def test_exact_sum_is_order_independent(spark):
     s1 = df.repartition(5).agg(sf.exact_sum("x").alias("s")).first().s
     s2 = df.coalesce(1).agg(sf.exact_sum("x").alias("s")).first().s
     assert s1 == s2 == 600.0
+
+
+def test_parse_timestamp_ignores_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:00",)], "s string")
+        assert df.select(sf.parse_timestamp("s").cast("string").alias("v")).first()["v"] == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

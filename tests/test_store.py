@@ -60,3 +60,30 @@ def test_csv_round_trip_keeps_commas_and_long_text(spark, tmp_path):
     write_csv(df, path)
     back = read_csv(spark, path, schemas.COMPETITORS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_keeps_padding(spark, tmp_path):
+    from seedstack.sources.tables import read_csv, write_csv
+
+    df = spark.createDataFrame([("  padded ",)], "x string")
+    write_csv(df, str(tmp_path / "p.csv"))
+    assert read_csv(spark, str(tmp_path / "p.csv"), df.schema).collect() == df.collect()
+
+
+def test_interrupted_commit_leaves_the_store_readable(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    one = spark.createDataFrame([(1,)], "x int")
+    store.replace("a", one)
+    # What a writer leaves that stopped before its manifest appeared.
+    (tmp_path / "wh" / "_manifests" / "2.json.stopped.part").write_text("")
+    assert store.read("a").count() == 1
+    store.append("a", one)
+    assert store.read("a").count() == 2
+
+
+def test_two_writers_both_commit(spark, tmp_path):
+    from seedstack.sources.store import run_concurrently
+
+    one = spark.createDataFrame([(1,)], "x int")
+    run_concurrently([lambda n=n: TableStore(spark, str(tmp_path / "wh")).replace(n, one) for n in "abcd"])
+    assert sorted(TableStore(spark, str(tmp_path / "wh")).manifest()) == list("abcd")
