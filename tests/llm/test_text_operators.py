@@ -73,12 +73,14 @@ def test_exact_duplicates(docs, none):
     assert exact.exact_duplicates(none).count() == 0
 
 
-def test_near_duplicates(smallest, spark, docs, none):
+@pytest.mark.parametrize("block", [near.BLOCK, 2])
+def test_near_duplicates(smallest, spark, docs, none, monkeypatch, block):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(docs).collect()}
     assert found[3] == (0, 3, True) and found[8] == (1, 8, True) and found[9] == (1, 8, False)
     assert [found[i][1] for i in (4, 5, 6, 7)] == [4, 4, 4, 4]
     assert near.near_duplicates(none).count() == 0
     table = spark.read.parquet(os.path.join(smallest, "documents.parquet"))
+    monkeypatch.setattr(near, "BLOCK", block)
     sets = {}
     for r in table.collect():
         words = re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower())
