@@ -8,6 +8,7 @@ feature table itself is a plain projection of the star.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,10 +22,6 @@ from seedstack.operators.lookups import broadcast_if_bounded
 SUCCESS_STAGES = ("Series B", "Series C", "Growth")
 CATEGORY_COLUMNS = ["industry", "round_type", "investor_type", "stage", "business_model"]
 
-# Inputs of at most this many values take their exact quantiles from one
-# aggregate; larger ones are ranked in parallel.
-SMALL_QUANTILE_INPUT = 1_000_000
-
 
 def startup_features(star: DataFrame, min_raised: float = 5_000_000.0) -> DataFrame:
     """Per startup: totals of its rounds, its categories and the success label.
@@ -95,25 +92,22 @@ def holdout_split(df: DataFrame, key: str, seed: int = 42, test_fraction: float
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
     """The exact ``q`` quantile of the non-null values, interpolating linearly.
 
-    Small inputs (by a count taken first) use Spark's exact ``percentile``;
-    larger ones rank the values in parallel with dense keys and read the one
-    or two order statistics needed, so no single task holds all values.
+    The values are ranked in parallel with dense keys and the one or two order
+    statistics needed are read, so no single task holds all values.
     """
     values = df.select(F.col(col).alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
     n = values.count()
     if n == 0:
         return None
-    if n <= SMALL_QUANTILE_INPUT:
-        return values.agg(F.percentile("x", q).alias("p")).first()["p"]
     pos = q * (n - 1)
-    lo, hi = int(pos), min(int(pos) + 1, n - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
     ranked = with_dense_key(values, "x", "_rank")
     picked = {
         r["_rank"]: r["x"]
         for r in ranked.filter(F.col("_rank").isin(lo + 1, hi + 1)).select("_rank", "x").collect()
     }
     a, b = picked[lo + 1], picked[hi + 1]
-    return a + (b - a) * (pos - lo)
+    return a if a == b else a + (b - a) * (pos - lo)
 
 
 def impute_medians(star: DataFrame) -> DataFrame:

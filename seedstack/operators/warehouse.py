@@ -220,18 +220,20 @@ class Warehouse:
         return self.counted_dates.agg(F.min("d").alias("min_date"), F.max("d").alias("max_date"))
 
     @cached_property
-    def calendar_range(self) -> tuple[dt.date, dt.date]:
-        row = self.date_bounds.first()
-        lo, hi = (row["min_date"], row["max_date"]) if row is not None else (None, None)
+    def calendar_range(self) -> tuple[int, int]:
+        """First and last day of the calendar, in days since 1970-01-01.
+
+        The margin can reach past the year 9999, where Python's dates end.
+        """
+        lo, hi = self.date_bounds.select(F.unix_date("min_date"), F.unix_date("max_date")).first()
         if lo is None or hi is None:
-            lo = hi = self.calendar_as_of
-        margin = dt.timedelta(days=365)
-        return lo - margin, hi + margin
+            lo = hi = (self.calendar_as_of - dt.date(1970, 1, 1)).days
+        return lo - 365, hi + 365
 
     @property
     def calendar_days(self) -> int:
         first, last = self.calendar_range
-        return (last - first).days + 1
+        return last - first + 1
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -239,13 +241,13 @@ class Warehouse:
         days = self.spark.range(0, self.calendar_days)
         dates = days.select(
             (F.col("id") + 1).cast("long").alias("date_key"),
-            F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"),
+            F.date_from_unix_date((F.col("id") + first).cast("int")).alias("date"),
         )
         attrs = calendar_attributes("date")
         return dates.select("date_key", "date", *[v.alias(k) for k, v in attrs.items()])
 
     def _date_key(self, col: str) -> Column:
-        return date_key(col, self.calendar_range[0])
+        return date_key(col, F.date_from_unix_date(F.lit(self.calendar_range[0])))
 
     # Startup resolution -------------------------------------------------
 
@@ -475,7 +477,9 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         self.prefetch()
         if self.stage_checked:
-            # Stage the checked facts first so the calendar and the reports reuse them.
+            # Stage the checked facts first so the calendar and the reports reuse them,
+            # and before them the dimension that both resolve against.
+            self.dim_startup
             run_concurrently([lambda: self.funding_checked, lambda: self.revenue_checked])
         return {
             "dim_startup": self.dim_startup,

@@ -104,7 +104,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         "funding_by_investor_type": analytics.funding_by_investor_type(fstar),
         "valuation_multiple_by_stage": analytics.valuation_multiple_by_stage(fstar),
         "top_countries": analytics.top_countries(fstar, k=5),
-        "market_board": market.market_board(tables["fact_market_data"]),
+        "market_board": market.market_board(open_warehouse(spark, source_dir).fact_market_data),
         "funding_by_business_model": analytics.funding_by_business_model(fstar),
         "top_industries": analytics.top_industries(fstar, k=5),
     }

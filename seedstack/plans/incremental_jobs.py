@@ -18,6 +18,7 @@ from seedstack.plans.common import open_warehouse, output_store
 from seedstack.plans.warehouse_jobs import half_even_sql, iso_date_sql, with_warehouse_sql
 from seedstack.plans.dashboard_jobs import INDUSTRY_QUARTER_TRENDS_CTE_SQL
 from seedstack.operators.validation import table_counts
+from seedstack.operators.warehouse import Warehouse
 from seedstack.sources import read_source, schemas
 from seedstack.sources.tables import read_csv, write_csv
 
@@ -32,6 +33,15 @@ def sources_store(spark: SparkSession, source_dir: str):
     return output_store(spark, source_dir, "sources")
 
 
+def growing_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw sources as earlier updates have left them."""
+    store = sources_store(spark, source_dir)
+    return {
+        name: store.read(name, schema) if store.exists(name) else read_source(spark, source_dir, name)
+        for name, schema in schemas.RAW_SOURCES.items()
+    }
+
+
 def merge_trends(market_trends: DataFrame, funding_star: DataFrame) -> DataFrame:
     """Insert derived industry-quarter trends that market_trends lacks."""
     candidates = analytics.industry_quarter_trends(funding_star)
@@ -80,7 +90,11 @@ def revenue_roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     fresh = rows.join(present, ["startup_id", "reporting_date"], "left_anti")
     if not fresh.isEmpty():
-        store.append("revenue_metrics", fresh)
+        # The growing table may hold ids that the raw table lacks.
+        last = F.coalesce(F.max("metric_id"), F.lit(0)).alias("last")
+        ahead = store.read("revenue_metrics", schemas.REVENUE_METRICS).agg(last).first()["last"]
+        ahead -= revenue.agg(last).first()["last"]
+        store.append("revenue_metrics", fresh.withColumn("metric_id", F.col("metric_id") + F.lit(ahead)))
     return rows
 
 
@@ -210,17 +224,16 @@ def source_growth_update(
     indicator_reading: DataFrame,
     as_of: dt.date = settings.SOURCE_UPDATE_AS_OF,
 ) -> DataFrame:
-    """One periodic update of the raw sources.
+    """One periodic update of the raw sources, on top of the earlier ones.
 
     Appends new startups, rounds and investors with ids continuing from the
     current maxima, appends competitors with prefixed ids, rolls revenue
-    forward one month, inserts missing industry-quarter trends and this
+    forward one month (for startups without a report for it), inserts missing industry-quarter trends and this
     month's indicator reading.  Each table's new version is written to the
     growing copy of the sources and switched in one step.  Returns the row
     count of every updated table.
     """
-    wh = open_warehouse(spark, source_dir)
-    src = wh.sources
+    src = growing_sources(spark, source_dir)
     startups = incremental.append_with_ids(src["startups"], new_startups, "startup_id", "startup_id")
     rounds = incremental.append_with_ids(
         src["funding_rounds"], new_rounds, "funding_id", "funding_id"
@@ -231,11 +244,15 @@ def source_growth_update(
     competitors = incremental.append_with_prefixed_ids(
         src["competitors"], new_competitors, "competitor_id", "competitor_id", "COMP", 6
     )
-    new_revenue = incremental.roll_forward(
-        startups, src["revenue_metrics"], as_of.replace(day=1)
-    ).select(*schemas.columns(schemas.REVENUE_METRICS))
+    month = as_of.replace(day=1)
+    reported = src["revenue_metrics"].filter(F.col("reporting_date") == F.lit(month.isoformat()))
+    new_revenue = (
+        incremental.roll_forward(startups, src["revenue_metrics"], month)
+        .select(*schemas.columns(schemas.REVENUE_METRICS))
+        .join(reported.select("startup_id").distinct(), "startup_id", "left_anti")
+    )
     revenue = src["revenue_metrics"].unionByName(new_revenue)
-    trends = merge_trends(src["market_trends"], wh.funding_star)
+    trends = merge_trends(src["market_trends"], Warehouse(spark, src).funding_star)
     indicators = insert_missing_indicator(src["economic_indicators"], indicator_reading, as_of)
     store = sources_store(spark, source_dir)
     written = store.replace_many(

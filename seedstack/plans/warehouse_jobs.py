@@ -1,7 +1,8 @@
 """Warehouse jobs: build, check and load the star schema from raw sources.
 
 Each ``build_*`` job builds one table exactly as the full load does and
-writes it as a new version of that warehouse table.  :func:`warehouse_load`
+writes it to a store of its own: surrogate keys of one table must not change
+under the facts of the live warehouse.  :func:`warehouse_load`
 builds all seven, validates sources and results, and switches the warehouse
 to the new tables in one step.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedstack.operators import validation
 from seedstack.sources import schemas
-from seedstack.sources.store import run_concurrently
+from seedstack.sources.store import TableStore, run_concurrently
 from seedstack.plans.common import open_warehouse, output_store, warehouse_store, write_and_read
 
 
@@ -22,30 +23,35 @@ def create_star_schema(spark: SparkSession, source_dir: str) -> list[str]:
     return warehouse_store(spark, source_dir).ensure_tables(schemas.WAREHOUSE_TABLES)
 
 
+def single_table_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where tables that are built alone go."""
+    return output_store(spark, source_dir, "single_tables")
+
+
 def build_dim_startup(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per startup with a dense surrogate key."""
     wh = open_warehouse(spark, source_dir)
-    return write_and_read(warehouse_store(spark, source_dir), "dim_startup", wh.dim_startup)
+    return write_and_read(single_table_store(spark, source_dir), "dim_startup", wh.dim_startup)
 
 
 def build_dim_investor(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per investor id with a dense surrogate key."""
     wh = open_warehouse(spark, source_dir)
-    return write_and_read(warehouse_store(spark, source_dir), "dim_investor", wh.dim_investor)
+    return write_and_read(single_table_store(spark, source_dir), "dim_investor", wh.dim_investor)
 
 
 def build_dim_accelerator(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per accelerator id from the accelerator file, keyed by id order."""
     wh = open_warehouse(spark, source_dir)
     return write_and_read(
-        warehouse_store(spark, source_dir), "dim_accelerator", wh.dim_accelerator
+        single_table_store(spark, source_dir), "dim_accelerator", wh.dim_accelerator
     )
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gapless calendar around every business date, a year of margin each side."""
     wh = open_warehouse(spark, source_dir)
-    return write_and_read(warehouse_store(spark, source_dir), "dim_date", wh.dim_date)
+    return write_and_read(single_table_store(spark, source_dir), "dim_date", wh.dim_date)
 
 
 def build_fact_funding(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def build_fact_funding(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
     out = output_store(spark, source_dir, "etl_rejects")
     out.replace("reject_counts", wh.reject_counts)
-    return write_and_read(warehouse_store(spark, source_dir), "fact_funding", wh.fact_funding)
+    return write_and_read(single_table_store(spark, source_dir), "fact_funding", wh.fact_funding)
 
 
 def build_fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,14 +67,14 @@ def build_fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
     out = output_store(spark, source_dir, "etl_rejects")
     out.replace("reject_counts", wh.reject_counts)
-    return write_and_read(warehouse_store(spark, source_dir), "fact_revenue", wh.fact_revenue)
+    return write_and_read(single_table_store(spark, source_dir), "fact_revenue", wh.fact_revenue)
 
 
 def build_fact_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest quote snapshot as the market fact."""
     wh = open_warehouse(spark, source_dir)
     return write_and_read(
-        warehouse_store(spark, source_dir), "fact_market_data", wh.fact_market_data
+        single_table_store(spark, source_dir), "fact_market_data", wh.fact_market_data
     )
 
 

@@ -146,42 +146,37 @@ def market_refresh_stream(
 
     A snapshot (all rows of one snapshot_id) replaces the stored fact only
     when its latest fetch time is later than the stored one's, or equal with
-    a larger id; stale re-sends and repeated deliveries change nothing.  Each
-    applied snapshot adds a row to the market summaries.  The stored rows,
-    the fact and the summaries switch together in one commit.
+    a larger id; stale re-sends and repeated deliveries change nothing.  A
+    snapshot may arrive in parts and in any order, so the rows of every
+    snapshot are kept.  Each applied snapshot has one row in the market
+    summaries, which later parts of it replace.  The fact and the summaries
+    switch together in one commit.
     """
-    base = stream_dir(spark, source_dir, "market_refresh")
+    base = stream_dir(spark, source_dir, "market_snapshots")
     store = TableStore(spark, f"{base}/tables")
     feed = read_stream(spark, source_dir, "quote_snapshots", max_files_per_trigger)
     cols = schemas.columns(schemas.QUOTE_SNAPSHOTS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch of the feed and the stored snapshot: both are small.
-        current = store.read("snapshot_rows") if store.exists("snapshot_rows") else None
-        pool = batch.select(*cols)
-        if current is not None:
-            pool = pool.unionByName(current.select(*cols))
-        pool = dedup_by_key(pool, ["snapshot_id", "ticker"]).persist()
-        try:
-            newest = _newest(pool)
-            if newest is None:
-                return
-            rows = pool.filter(F.col("snapshot_id") == F.lit(newest["snapshot_id"]))
-            if current is not None and rows.join(current, ["snapshot_id", "ticker"], "left_anti").isEmpty():
-                return
-            fact = market_fact_from_snapshot(
-                rows.drop("snapshot_id"), fetch_date=parse_timestamp("fetch_date")
-            )
-            summary = market.market_summary(rows).select(
-                F.lit(newest["snapshot_id"]).cast("long").alias("snapshot_id"), "*"
-            )
-            if store.exists("market_summaries"):
-                summary = store.read("market_summaries").unionByName(summary)
-            store.replace_many(
-                {"snapshot_rows": rows, "fact_market_data": fact, "market_summaries": summary}
-            )
-        finally:
-            pool.unpersist()
+        # A replayed batch adds copies, which the de-duplication below removes.
+        arrived = store.append("snapshot_rows", batch.select(*cols))
+        seen = store.read("snapshot_rows")
+        newest = _newest(seen)
+        if newest is None:
+            return
+        current = F.col("snapshot_id") == F.lit(newest["snapshot_id"])
+        if arrived.filter(current).isEmpty():
+            return
+        rows = dedup_by_key(seen.filter(current), ["snapshot_id", "ticker"])
+        fact = market_fact_from_snapshot(
+            rows.drop("snapshot_id"), fetch_date=parse_timestamp("fetch_date")
+        )
+        summary = market.market_summary(rows).select(
+            F.lit(newest["snapshot_id"]).cast("long").alias("snapshot_id"), "*"
+        )
+        if store.exists("market_summaries"):
+            summary = store.read("market_summaries").filter(~current).unionByName(summary)
+        store.replace_many({"fact_market_data": fact, "market_summaries": summary})
 
     run_available(feed, f"{base}/checkpoint", on_batch, output_mode="append")
     if not store.exists("fact_market_data"):

@@ -90,14 +90,11 @@ def test_kmeans_recovers_planted_segments(spark):
     assert sum(r.investors for r in prof.values()) == 32
 
 
-def test_exact_median_paths_agree(spark, monkeypatch):
+def test_exact_median(spark):
     vals = [(None if v is None else float(v),) for v in [5, 1, 9, 3, 3, 8, None, 2]]
     df = spark.createDataFrame(vals, "x double")
     even = spark.createDataFrame([(4.0,), (1.0,), (3.0,), (2.0,)], "x double")
-    small = (feat.exact_quantile(df, "x", 0.5), feat.exact_quantile(even, "x", 0.5))
-    monkeypatch.setattr(feat, "SMALL_QUANTILE_INPUT", 0)
-    large = (feat.exact_quantile(df, "x", 0.5), feat.exact_quantile(even, "x", 0.5))
-    assert small == large == (3.0, 2.5)
+    assert (feat.exact_quantile(df, "x", 0.5), feat.exact_quantile(even, "x", 0.5)) == (3.0, 2.5)
     assert feat.exact_quantile(df.filter("x > 100"), "x", 0.5) is None
 
 

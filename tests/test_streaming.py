@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from seedstack.plans import incremental_jobs, market_jobs, warehouse_jobs
-from seedstack.sources import read_source
+from seedstack.sources import read_source, schemas
+from seedstack.sources.store import TableStore
 from seedstack.streaming import jobs as stream_jobs
+from seedstack.streaming.common import stream_dir
 
 
 def _static_copy(spark, src, dst, names):
@@ -61,3 +63,23 @@ def test_stream_equals_batch_after_restart(spark, odd, tmp_path, name, static, s
     # A third run with nothing new changes nothing.
     again = stream(spark, dst, max_files_per_trigger=1)
     assert rows_of(again.collect(), 10) == rows_of(got.collect(), 10)
+
+
+def test_snapshot_in_parts_keeps_all_rows(spark, tmp_path):
+    """Made-up quotes: the second snapshot's first part is older than the first snapshot."""
+    src = str(tmp_path / "sources")
+    arrivals = [
+        [(1, "AAA", "2026-06-01 10:00:05")],
+        [(2, "AAA", "2026-06-01 10:00:03")],
+        [(2, "BBB", "2026-06-01 10:00:09")],
+        [(2, "CCC", "2026-06-01 10:00:07"), (1, "BBB", "2026-06-01 10:00:06")],
+    ]
+    schema = schemas.RAW_SOURCES["quote_snapshots"]
+    for rows in arrivals:
+        quotes = spark.createDataFrame(rows, "snapshot_id bigint, ticker string, fetch_date string")
+        full = quotes.select(*[F.col(f.name) if f.name in quotes.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        full.coalesce(1).write.mode("append").parquet(f"{src}/quote_snapshots.parquet")
+        fact = stream_jobs.market_refresh_stream(spark, src)
+    assert [r.ticker for r in fact.orderBy("market_key").collect()] == ["AAA", "BBB", "CCC"]
+    summaries = TableStore(spark, f"{stream_dir(spark, src, 'market_snapshots')}/tables").read("market_summaries")
+    assert sorted(r.snapshot_id for r in summaries.collect()) == [1, 2]
