@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,15 +50,8 @@ def category_codes(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) ->
     One row per (column_name, value).  Spark compares strings by their UTF-8
     bytes, which orders them by code point; case and spaces keep values apart.
     """
-    pairs = reduce(
-        DataFrame.unionByName,
-        [
-            df.select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-            .filter(F.col("value").isNotNull())
-            .distinct()
-            for c in columns
-        ],
-    )
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    pairs = df.select(F.inline(F.array(*values))).filter(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("column_name").orderBy("value")
     return pairs.select(
         "column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code")

@@ -512,11 +512,6 @@ def market_fact_from_snapshot(snapshot: DataFrame, fetch_date: Column) -> DataFr
     return keyed.select(*schemas.columns(schemas.FACT_MARKET_DATA))
 
 
-def calendar_broadcast(wh: Warehouse) -> DataFrame:
-    """dim_date, broadcast when its day count allows it."""
-    return broadcast_if_bounded(wh.dim_date, wh.calendar_days)
-
-
 def funding_star_from_tables(tables: Mapping[str, DataFrame], calendar_days: int | None = None) -> DataFrame:
     """The funding star from loaded warehouse tables, joined on surrogate keys."""
     fact = tables["fact_funding"]

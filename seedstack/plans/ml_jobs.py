@@ -28,6 +28,11 @@ def _star(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_warehouse(spark, source_dir).funding_star
 
 
+def _written_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The funding star, written once for jobs that take several statistics of it."""
+    return output_store(spark, source_dir, "features").replace("funding_star", _star(spark, source_dir))
+
+
 def startup_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-startup funding features and the success label."""
     return feat.startup_features(_star(spark, source_dir))
@@ -45,14 +50,14 @@ def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def median_imputed_rounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valuation and multiple with missing values filled by exact medians."""
-    return feat.impute_medians(_star(spark, source_dir)).select(
+    return feat.impute_medians(_written_star(spark, source_dir)).select(
         "funding_id", "valuation_filled", "valuation_multiple_filled"
     )
 
 
 def funding_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifteen round features and log target of the round-size regressor."""
-    return feat.funding_features(_star(spark, source_dir))
+    return feat.funding_features(_written_star(spark, source_dir))
 
 
 def investor_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def standardized_investor_features(spark: SparkSession, source_dir: str) -> Data
 
 
 def train_classifier(spark: SparkSession, source_dir: str, size: models.ForestSize = models.ForestSize()):
-    star = _star(spark, source_dir)
+    star = _written_star(spark, source_dir)
     run = models.train_success_classifier(feat.startup_features(star), feat.category_codes(star), size=size)
     return _models_store(spark, source_dir).replace_many(
         {
@@ -80,7 +85,7 @@ def train_classifier(spark: SparkSession, source_dir: str, size: models.ForestSi
 
 
 def train_regressor(spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()):
-    star = _star(spark, source_dir)
+    star = _written_star(spark, source_dir)
     run = models.train_amount_ensemble(feat.funding_features(star), size=size)
     # The actual amount as raised, not as recovered from the log target.
     amounts = star.select("funding_id", F.col("amount_raised").alias("actual"))
