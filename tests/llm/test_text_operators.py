@@ -164,6 +164,15 @@ def test_language_model(docs, none):
     assert language_model.scored(none, tokenizer_spec()).count() == 0
 
 
+def test_scores_do_not_depend_on_the_size_of_the_tables(smallest, spark, monkeypatch):
+    table = spark.read.parquet(os.path.join(smallest, "documents.parquet"))
+    whole = {r.doc_id: r for r in language_model.scored(table, tokenizer_spec()).collect()}
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 50)
+    for r in language_model.scored(table, tokenizer_spec()).collect():
+        assert r.n_known == whole[r.doc_id].n_known
+        assert (r.score, r.base_score) == pytest.approx((whole[r.doc_id].score, whole[r.doc_id].base_score), rel=1e-9)
+
+
 def test_token_ledger(spark, docs, tmp_path):
     spec = tokenizer_spec()
     ledger = rollups.TokenLedger(spark, str(tmp_path / "a"), spec)
