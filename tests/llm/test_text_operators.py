@@ -6,12 +6,13 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from seedstack.llm import exact, html, language_model, near, packing, rollups, sharding, toxicity, vectors
+from seedstack.llm import attention, exact, html, language_model, near, packing, rollups, sharding, toxicity, vectors
 from seedstack.llm.common import tokenizer_spec
 from seedstack.llm.encoding import decode_ids, encode_texts, round_trip_digests
 from seedstack.llm.subwords import SubwordEncoder
@@ -164,10 +165,24 @@ def test_language_model(docs, none):
     assert language_model.scored(none, tokenizer_spec()).count() == 0
 
 
+def test_id_pairs_of_all_training_documents_count(smallest, spark):
+    table, spec = spark.read.parquet(os.path.join(smallest, "documents.parquet")), tokenizer_spec()
+    docs = table.withColumn("held_out", language_model.F.col("doc_id") % 5 == 0)
+    counts = language_model.corpus_counts(docs, spec)
+    model = language_model.fit(docs, spec, counts.where("pair"), sample=3)
+    library, pairs = Tokenizer.from_str(spec), Counter()
+    for r in docs.where("NOT held_out").collect():
+        ids = [attention.START, *library.encode(r.text or "", add_special_tokens=False).ids, attention.END]
+        pairs.update(a * attention.VOCABULARY + b for a, b in zip(ids, ids[1:]))
+    assert {r.key: r.c for r in counts.where("pair").collect()} == pairs
+    assert set(model.pairs.tolist()) == {-1, *pairs} and model.total.sum() >= pairs.total()
+
+
 def test_scores_do_not_depend_on_the_size_of_the_tables(smallest, spark, monkeypatch):
     table = spark.read.parquet(os.path.join(smallest, "documents.parquet"))
     whole = {r.doc_id: r for r in language_model.scored(table, tokenizer_spec()).collect()}
     monkeypatch.setattr(language_model, "TABLE_WORDS", 50)
+    monkeypatch.setattr(language_model, "TABLE_PAIRS", 50)
     for r in language_model.scored(table, tokenizer_spec()).collect():
         assert r.n_known == whole[r.doc_id].n_known
         assert (r.score, r.base_score) == pytest.approx((whole[r.doc_id].score, whole[r.doc_id].base_score), rel=1e-9)
