@@ -3,8 +3,9 @@
 A pseudo-random rotation (three rounds of sign flips and a fast Hadamard
 transform) turns a vector, and the hash is the axis it then lies closest to.
 ``depth`` hashes make a bucket; it grows with the number of vectors, so buckets
-stay small.  Each of ``TABLES`` tables puts a vector into its own bucket and,
-as a second probe, into the one it nearly chose.  Within a bucket, cosines are
+stay small.  Each table puts a vector into its own bucket and, as a second probe,
+into the one it nearly chose.  Deeper buckets part more near pairs, so there are
+as many tables as keep ``RECALL`` of the pairs at the limit together somewhere.  Within a bucket, cosines are
 computed in double precision, block against block; a pair that shares several
 buckets counts in the first one only.  Buckets return, for each vector, how many
 links it has and the smallest id it is connected to, never the pairs.
@@ -30,7 +31,8 @@ from seedstack.llm.common import map_batches, map_groups, read_table, staged
 from seedstack.llm.components import connected_components
 
 COSINE = 0.9
-TABLES = 10
+TABLES = 10  # at least
+RECALL = 0.999
 PROBES = 2
 BLOCK = 1024
 TASK_ROWS = 20_000
@@ -46,13 +48,13 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(width)
 
 
-def bucket_codes(unit: np.ndarray, depth: int, seed: int = 5) -> np.ndarray:
+def bucket_codes(unit: np.ndarray, depth: int, tables: int = TABLES, seed: int = 5) -> np.ndarray:
     """Codes of each vector: row x table x probe."""
     width = 1 << max(1, (unit.shape[1] - 1).bit_length())
     padded = np.zeros((len(unit), width), np.float32)
     padded[:, : unit.shape[1]] = unit
-    rng, codes = np.random.default_rng(seed), np.zeros((len(unit), TABLES, PROBES), np.int64)
-    for table in range(TABLES):
+    rng, codes = np.random.default_rng(seed), np.zeros((len(unit), tables, PROBES), np.int64)
+    for table in range(tables):
         closest = np.full(len(unit), np.inf)
         own, second = np.zeros(len(unit), np.int64), np.zeros(len(unit), np.int64)
         for _ in range(depth):
@@ -73,6 +75,19 @@ def bucket_codes(unit: np.ndarray, depth: int, seed: int = 5) -> np.ndarray:
     return codes
 
 
+def tables_needed(size: int, depth: int, limit: float = COSINE, pairs: int = 1000) -> int:
+    """Number of tables for vectors of ``size`` values, from how often one table
+    puts random pairs at the limit into a common bucket."""
+    if size < 2 or limit >= 1:
+        return TABLES
+    rng = np.random.default_rng(11)
+    a, away = unit_length(rng.normal(size=(pairs, size))), rng.normal(size=(pairs, size))
+    away = unit_length(away - (away * a).sum(1, keepdims=True) * a)
+    x, y = bucket_codes(a, depth), bucket_codes(limit * a + math.sqrt(1 - limit**2) * away, depth)
+    apart = 1 - (x[..., :, None] == y[..., None, :]).any((2, 3)).mean()
+    return max(TABLES, math.ceil(math.log(1 - RECALL) / math.log(min(max(apart, 1e-9), 1 - 1e-4))))
+
+
 def unit_length(values: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; the largest value is divided out first, so squares don't overflow."""
     values = values / np.abs(values).max(axis=1, keepdims=True)
@@ -118,7 +133,7 @@ def linked_in_bucket(rows: pd.DataFrame, unit: np.ndarray, codes: np.ndarray, li
     return links.astype(np.int64), least
 
 
-def hashed(vectors: DataFrame, depth: int) -> DataFrame:
+def hashed(vectors: DataFrame, depth: int, tables: int) -> DataFrame:
     """Each usable vector's id, values as bytes, number of values and bucket codes."""
     kind = number_kind(vectors)
 
@@ -132,7 +147,7 @@ def hashed(vectors: DataFrame, depth: int) -> DataFrame:
             ids += [i for i, _ in own]
             raws += [v.astype(kind).tobytes() for v in values]
             sizes += [size] * len(own)
-            codes += list(bucket_codes(unit_length(values), depth).reshape(len(own), -1))
+            codes += list(bucket_codes(unit_length(values), depth, tables).reshape(len(own), -1))
         if not ids:
             return None
         return {"vec_id": pa.array(ids, pa.int64()), "raw": pa.array(raws, pa.binary()), "size": pa.array(sizes, pa.int32()), "codes": pa.array(codes, pa.list_(pa.int64()))}
@@ -146,7 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = COSINE) -> DataFra
     kind = number_kind(vectors)
     widest = vectors.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     depth = max(1, round(math.log(max(widest[0], 4) / 4) / math.log(2 * max(widest[1] or 2, 2))))
-    coded = staged(hashed(vectors, depth), "vector-codes")
+    coded = staged(hashed(vectors, depth, tables_needed(widest[1] or 0, depth, limit)), "vector-codes")
     classes = staged(coded.where("vec_id IS NOT NULL").groupBy("raw", "size").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-classes")
     firsts = coded.select("vec_id", "codes").join(classes.select(F.col("first").alias("vec_id"), "copies", "raw", "size"), "vec_id").dropDuplicates(["vec_id"])
     places = firsts.select("vec_id", "size", F.posexplode("codes").alias("place", "code"))
@@ -165,7 +180,7 @@ def near_duplicate_vectors(vectors: DataFrame, limit: float = COSINE) -> DataFra
         for size, same in rows.groupby("size"):
             same = same.sort_values(["table", "code", "x", "y"], ignore_index=True)
             unit = unit_length(np.frombuffer(b"".join(same["raw"]), kind).reshape(-1, size).astype(float))
-            codes = np.stack(same["codes"].to_list()).reshape(-1, TABLES, PROBES)
+            codes = np.stack(same["codes"].to_list()).reshape(len(same), -1, PROBES)
             keys = same[["table", "code", "x", "y"]].to_numpy()
             edges = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, len(keys)]
             for a, b in zip(edges[:-1], edges[1:]):

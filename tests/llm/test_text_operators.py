@@ -113,6 +113,16 @@ def test_near_duplicate_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905)) and found[80].component_id == 0
 
 
+@pytest.mark.parametrize("depth", [2, 3, 4])
+def test_deep_buckets_keep_near_vectors_together(depth):
+    rng = np.random.default_rng(3)
+    a, away = (vectors.unit_length(rng.normal(size=(1000, 64))) for _ in range(2))
+    away = vectors.unit_length(away - (away * a).sum(1, keepdims=True) * a)
+    tables = vectors.tables_needed(64, depth)
+    x, y = (vectors.bucket_codes(v, depth, tables) for v in (a, 0.9 * a + np.sqrt(0.19) * away))
+    assert (x[..., :, None] == y[..., None, :]).any((1, 2, 3)).mean() >= 0.99
+
+
 def test_shards(docs, none, smallest, spark):
     table = spark.read.parquet(os.path.join(smallest, "documents.parquet"))
     rows = sharding.balanced_shards(table, shards=5).toPandas()
