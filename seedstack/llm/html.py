@@ -6,8 +6,9 @@ of the article (or of the main element, or else of the body) becomes blocks of
 text, each with the hashes of the element subtrees that it stands in.
 
 A subtree that recurs in many different articles of a host is that site's
-template, marked up or not, and its blocks go too.  Copies of one article count
-once, so a text that a site publishes many times isn't taken for a template.
+template, marked up or not, and its blocks go too.  The same holds among the
+host's articles of one design, which stand in the same elements.  Copies of one article
+count once, so a text that a site publishes many times isn't taken for a template.
 
 * Null and empty pages have an empty text.  Unclosed, misnested and cut-off
   markup is read as far as it goes.
@@ -17,6 +18,7 @@ once, so a text that a site publishes many times isn't taken for a template.
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from seedstack.llm.common import map_batches, read_table, staged
 
-# A template recurs in at least so many articles of a host, and this share of them.
+# A template recurs in at least so many articles of a host or design, and this share of them.
 LEAST_ARTICLES = 8
 LEAST_SHARE = 0.6
 
@@ -52,6 +54,7 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, subtree, whether it drops its content
         self.content: list[list[str]] = []  # of each subtree: its tag and what it holds
+        self.names: list[str] = []  # of each subtree: its tag and classes
         self.text: list[str] = []
         self.dropping = self.articles = self.mains = 0
 
@@ -88,6 +91,8 @@ class PageReader(HTMLParser):
             self.close_open(ENDS.get(tag, {"p"}))
         self.open.append((tag, len(self.content), marked))
         self.content.append([tag])
+        # Classes with digits often name the single page.
+        self.names.append(".".join([tag, *sorted(c for c in named.get("class", "").split() if not re.search(r"\d", c))]))
         self.dropping += marked
         self.articles += tag == "article"
         self.mains += tag == "main" or named.get("role") == "main"
@@ -125,17 +130,23 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def read_page(html: str) -> tuple[list[str], list[list[int]]]:
-    """Blocks of a page's main part, and the hashes of the subtrees around each."""
+def read_page(html: str) -> tuple[list[str], list[list[int]], int]:
+    """Blocks of a page's main part, the hashes of the subtrees around each, and the
+    page's design: a hash of the elements that all blocks stand in."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.flush()
     blocks = [b for b in reader.blocks if b[2]] or [b for b in reader.blocks if b[3]] or reader.blocks
+
+    def hashed(parts: list[str]) -> int:
+        return xxhash.xxh3_64_intdigest("\x00".join(parts)) - (1 << 63)
+
     hashes = {}
     for subtree in {s for b in blocks for s in b[1]}:
-        hashes[subtree] = xxhash.xxh3_64_intdigest("\x00".join(reader.content[subtree])) - (1 << 63)
-    return [b[0] for b in blocks], [[hashes[s] for s in b[1]] for b in blocks]
+        hashes[subtree] = hashed(reader.content[subtree])
+    shared = os.path.commonprefix([b[1] for b in blocks]) if blocks else ()
+    return [b[0] for b in blocks], [[hashes[s] for s in b[1]] for b in blocks], hashed([reader.names[s] for s in shared])
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
@@ -145,29 +156,43 @@ def page_blocks(pages: DataFrame) -> DataFrame:
         found = [read_page(html or "") for html in batch["html"].to_pylist()]
         return {
             "page_id": batch["page_id"], "url": batch["url"], "host": batch["host"],
-            "blocks": pa.array([b for b, _ in found], pa.list_(pa.string())),
-            "around": pa.array([a for _, a in found], pa.list_(pa.list_(pa.int64()))),
+            "blocks": pa.array([b for b, *_ in found], pa.list_(pa.string())),
+            "around": pa.array([a for _, a, _ in found], pa.list_(pa.list_(pa.int64()))),
+            "design": pa.array([d for *_, d in found], pa.int64()),
         }
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     chosen = pages.select(pages["page_id"].cast("long").alias("page_id"), "url", host.alias("host"), "html")
-    return map_batches(chosen, read, "page_id long, url string, host string, blocks array<string>, around array<array<long>>")
+    return map_batches(chosen, read, "page_id long, url string, host string, blocks array<string>, around array<array<long>>, design long")
 
 
 def site_templates(pages: DataFrame, least: int = LEAST_ARTICLES, share: float = LEAST_SHARE) -> DataFrame:
-    """Each host's recurring subtrees: at most subtrees per page / ``share`` of them."""
-    seen = pages.select("host", F.xxhash64("blocks").alias("article"), F.explode(F.array_distinct(F.flatten("around"))).alias("subtree")).distinct()
-    articles = pages.select("host", F.xxhash64("blocks").alias("article")).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("articles"))
-    counts = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least)
-    often = counts.join(articles, "host").where(F.col("found") >= share * F.col("articles"))
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    """The recurring subtrees of each host and design: at most subtrees per page / ``share``
+    of them for the design and as many for the host."""
+    own = ["host", "design"]
+    pages = pages.withColumn("article", F.xxhash64("blocks"))
+    seen = pages.select(*own, "article", F.explode(F.array_distinct(F.flatten("around"))).alias("subtree"))
+    seen = seen.groupBy("host", "article", "subtree").agg(F.min("design").alias("design"))  # copies in several designs count once
+    articles = staged(pages.select(*own, "article").distinct(), "designs")
+
+    def sizes(key: list[str]) -> DataFrame:
+        return articles.select(*key, "article").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("articles"))
+
+    counts = staged(seen.groupBy(*own, "subtree").agg(F.count(F.lit(1)).alias("found")), "subtrees")
+
+    def often(counts: DataFrame, key: list[str]) -> DataFrame:
+        return counts.where(F.col("found") >= least).join(sizes(key), key).where(F.col("found") >= share * F.col("articles")).select(*key, "subtree")
+
+    whole = often(counts.groupBy("host", "subtree").agg(F.sum("found").alias("found")), ["host"])
+    found = often(counts, own).unionByName(whole.join(articles.select(own).distinct(), "host").select(*own, "subtree"))
+    return found.groupBy(own).agg(F.collect_set("subtree").alias("template"))
 
 
 def main_texts(pages: DataFrame, least: int = LEAST_ARTICLES, share: float = LEAST_SHARE) -> DataFrame:
     """Main text of every page, one block to a line."""
     read = staged(page_blocks(pages), "page-blocks")
     templates = staged(site_templates(read, least, share), "site-templates")
-    known = read.join(templates, "host", "left")
+    known = read.join(templates, ["host", "design"], "left")
     own = F.filter("blocks", lambda _, i: ~F.arrays_overlap(F.col("around")[i], F.col("template")))
     text = F.array_join(F.when(F.col("template").isNull(), F.col("blocks")).otherwise(own), "\n")
     return known.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -155,6 +155,15 @@ def test_main_text(spark):
     assert (50, "", 0) in found and (51, "", 0) in found and found.count((52, "only text", 9)) == 2
 
 
+def test_templates_of_two_designs(spark):
+    # A made-up site whose two page designs end with different unmarked notices.
+    story = "<body><div class='story'><h1>T{0}</h1><p>Text {0}</p><div>Call us now</div></div></body>"
+    table = "<body><section class='report'><h2>R{0}</h2><p>Facts {0}</p><div>All rights kept</div></section></body>"
+    pages = [(i, "https://two.example.org/p", (story if i % 2 else table).format(i)) for i in range(24)]
+    found = {r.page_id: r.text for r in html.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"T{i}\nText {i}" if i % 2 else f"R{i}\nFacts {i}" for i in range(24)}
+
+
 def test_toxicity(spark, docs, none):
     rng = random.Random(4)
     # Made-up texts in which "grubble" stands for an insult.
