@@ -11,7 +11,9 @@ left out of its words' evidence.  Texts are scored whole, in blocks.
 * The fit takes at most ``SAMPLE`` labelled documents, chosen by a hash of their
   id; language, source and id are no inputs of a score.
 * Each language gets the threshold that divides its labelled documents best, if
-  it has enough of them, and else the common one.
+  it has enough of them, and else the common one.  All labelled documents that the
+  fit left out are scored for this; the fitted ones, scored without their own
+  label, join them only where those are too few.
 * Null and empty texts have no evidence and get the score of neutral words.
   Repeated rows are scored alike.  Without labels every score is ``PRIOR``.
 """
@@ -21,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,7 @@ PRIOR = 0.1
 DOUBT = 4.0
 EPOCHS = 12
 LEAST_LABELS = 20
+LOGIT_STEP = 0.01
 BLOCK_BYTES = 1 << 20
 # Everything in ASCII but letters and digits separates words here.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -97,8 +101,9 @@ class ToxicityModel:
         return np.concatenate(out).astype(float) if out else np.zeros(0)
 
 
-def fit(texts: list[bytes], toxic: np.ndarray, lang: list[str | None], seed: int = 3) -> ToxicityModel:
-    """Trains the classifier and its thresholds."""
+def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 3) -> tuple[ToxicityModel, np.ndarray | None]:
+    """Trains the classifier; also returns the logits of its texts without their own
+    labels, or None if the labels are all alike."""
     toxic = np.asarray(toxic, np.float32)
     rng = np.random.default_rng(seed)
     filters = [np.abs(rng.normal(0.5, 0.2, (2 * w, FILTERS))).astype(np.float32) / w for w in WIDTHS]
@@ -106,7 +111,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, lang: list[str | None], seed: int
     if not 0 < toxic.sum() < len(toxic):
         model.output[:] = 0
         model.bias = float(np.log(PRIOR / (1 - PRIOR)))
-        return model
+        return model, None
     found, begin = [], 0
     for group in grouped(texts, BLOCK_BYTES):
         buckets, text = word_buckets(group)
@@ -165,33 +170,68 @@ def fit(texts: list[bytes], toxic: np.ndarray, lang: list[str | None], seed: int
         for a in range(0, len(texts), 64)
     ]) @ model.output + model.bias
     model.bias = float(values[-1][0])
-    model.threshold = dividing(fitted, toxic)
-    languages = np.array([x or "" for x in lang])
-    for name in np.unique(languages):
-        own = languages == name
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= LEAST_LABELS:
-            model.thresholds[str(name)] = dividing(fitted[own], toxic[own])
-    return model
+    return model, fitted
+
 
+def dividing(logits: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The score with the best F1, half way between the documents that it divides.
 
-def dividing(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The score with the best F1, half way between the documents that it divides."""
+    ``toxic`` and ``clean`` count the documents at each logit.
+    """
     order = np.argsort(-logits)
     hits = np.cumsum(toxic[order])
-    k = int(np.argmax(2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())))
+    k = int(np.argmax(2 * hits / (np.cumsum((toxic + clean)[order]) + toxic.sum())))
     below = logits[order[k + 1]] if k + 1 < len(order) else logits[order[k]] - 1
     return float(np.clip(sigmoid((logits[order[k]] + below) / 2), 0.02, 0.98))
 
 
+def set_thresholds(model: ToxicityModel, fitted: pd.DataFrame, others: pd.DataFrame) -> None:
+    """Sets the thresholds from rows of ``lang``, ``logit``, ``toxic`` and ``clean``."""
+
+    def best(*tables: pd.DataFrame) -> float | None:
+        for chosen in (tables[0], pd.concat(tables)):
+            if min(chosen["toxic"].sum(), chosen["clean"].sum()) >= LEAST_LABELS:
+                return dividing(*(chosen[c].to_numpy(float) for c in ("logit", "toxic", "clean")))
+        return None
+
+    every = pd.concat([others, fitted])
+    model.threshold = best(others, fitted) or dividing(*(every[c].to_numpy(float) for c in ("logit", "toxic", "clean")))
+    for name in every["lang"].unique():
+        if (own := best(*(t[t["lang"] == name] for t in (others, fitted)))) is not None:
+            model.thresholds[str(name)] = own
+
+
+def score_histogram(docs: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """Toxic and clean documents of each language at each logit, in steps of ``LOGIT_STEP``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def place(batch: pa.RecordBatch) -> dict:
+        scores = np.clip(shared.value.scores(text_bytes(batch["text"])), 1e-4, 1 - 1e-4)
+        step = np.rint(np.log(scores / (1 - scores)) / LOGIT_STEP).astype(np.int32)
+        return {"lang": batch["lang"], "toxic": batch["toxic"], "step": pa.array(step)}
+
+    rows = map_batches(docs.select("lang", F.col("toxic").cast("int").alias("toxic"), "text"), place, "lang string, toxic int, step int")
+    found = rows.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), (F.col("step") * LOGIT_STEP).alias("logit"))
+    return found.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("lang", "logit").toPandas()
+
+
 def train(docs: DataFrame, labels: DataFrame, held_out: int | None = None, sample: int = SAMPLE) -> ToxicityModel:
     """Fits the model on labelled documents; ``held_out`` names a fold to leave alone."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
     if held_out is not None:
         known = known.where(fold(F.col("doc_id")) != held_out)
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
-    rows = docs.select("doc_id", "text", lang).join(F.broadcast(known), "doc_id").orderBy("doc_id").toArrow()
-    return fit(text_bytes(rows["text"].combine_chunks()), np.array(rows["toxic"].to_pylist()), rows["lang"].to_pylist())
+    texts = docs.select("doc_id", "text", lang)
+    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
+    toxic = np.array(rows["toxic"].to_pylist())
+    model, logits = fit(text_bytes(rows["text"].combine_chunks()), toxic)
+    if logits is not None:
+        fitted = pd.DataFrame({"lang": [x or "" for x in rows["lang"].to_pylist()], "logit": logits.astype(float), "toxic": toxic, "clean": 1 - toxic})
+        others = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+        set_thresholds(model, fitted, score_histogram(texts.join(others, "doc_id"), model))
+    return model
 
 
 def fold(doc_id, folds: int = 4):

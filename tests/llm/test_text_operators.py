@@ -164,6 +164,17 @@ def test_templates_of_two_designs(spark):
     assert found == {i: f"T{i}\nText {i}" if i % 2 else f"R{i}\nFacts {i}" for i in range(24)}
 
 
+def test_thresholds_cover_all_labelled_documents(spark):
+    rng = random.Random(5)
+    # Made-up texts in which "grubble" stands for an insult; the fit sees few of the second language.
+    rows = [(i, " ".join(rng.choice(["sun", "rain", "wind"]) for _ in range(20)) + " grubble" * (i % 4 == 0), "de" if i % 3 == 0 else "en") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.train(table, labels, sample=60)
+    assert set(model.thresholds) == {"de", "en"}
+    assert toxicity.without_toxic(table, labels).where("text LIKE '%grubble%'").count() == 0
+
+
 def test_toxicity(spark, docs, none):
     rng = random.Random(4)
     # Made-up texts in which "grubble" stands for an insult.
