@@ -19,17 +19,21 @@ to a pair is the same for each of its terms, so it is priced by its number of te
 
 from __future__ import annotations
 
-import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedstack.llm.common import map_groups, read_table, staged
+from seedstack.llm.common import map_batches, map_groups, read_table, staged, text_bytes
+from seedstack.llm.words import cut
 
-# Runs of letters, where every character beyond ASCII counts as a letter.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of letters, where every character beyond ASCII counts as a letter.
+TERMS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+BATCH_ROWS = 5000
+PART_BYTES = 1 << 22
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 UNIT = 1_000_000_000
@@ -48,18 +52,32 @@ def _gap(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})")
 
 
+def count_terms(batch: pa.RecordBatch) -> dict:
+    """Occurrences and documents of each term in each group of a batch."""
+    occurs, documents = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), text_bytes(batch["text"]), strict=True):
+        different = set()
+        for part in cut(text.translate(TERMS), PART_BYTES):
+            terms = part.split()
+            occurs[lang, source].update(terms)
+            different.update(terms)
+        documents[lang, source].update(different)
+    rows = [(*group, term, n, documents[group][term]) for group, terms in occurs.items() for term, n in terms.items()]
+    lang, source, term, n, docs = zip(*rows, strict=True) if rows else ((),) * 5
+    return {
+        "lang": pa.array(lang, pa.string()), "source": pa.array(source, pa.string()), "term": pa.array(term, pa.binary()).cast(pa.string()),
+        "n": pa.array(n, pa.int64()), "docs": pa.array(docs, pa.int64()),
+    }
+
+
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``n`` occurrences of each term in each (lang, source) group that has it.
 
     ``everywhere`` is the term's count in the language, and ``first`` marks one row of
     each term.  Terms in fewer than ``least_documents`` documents of the language are left out.
     """
-    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = docs.select("lang", "source", F.regexp_extract_all(text, F.lit(TERM), F.lit(0)).alias("terms"))
-    seen = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs")))
-    once = F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs")))
-    cells = terms.select("lang", "source", F.inline(F.concat(seen, once))).groupBy("lang", "source", "term")
-    cells = cells.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    cells = map_batches(docs.select("lang", "source", "text"), count_terms, "lang string, source string, term string, n long, docs long", BATCH_ROWS)
+    cells = cells.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     term = Window.partitionBy("lang", "term")
     cells = cells.withColumns({
         "everywhere": F.sum("n").over(term), "in_docs": F.sum("docs").over(term),
