@@ -80,6 +80,10 @@ STAR_STARTUP_COLUMNS = [
     "headquarters_country", "stage",
 ]
 
+# Tables beside the warehouse that the next delivery of source rows starts from.
+WAITING_FUNDING, WAITING_REVENUE, LOAD_STATE = "waiting_funding", "waiting_revenue", "load_state"
+LOAD_STATE_COLUMNS = "first_day int, last_day int, snapshot_time string, snapshot_id long"
+
 FUNDING_REASONS = ["duplicate", "non_positive_amount", "unknown_startup", "bad_date"]
 REVENUE_REASONS = ["duplicate", "unknown_startup", "bad_date"]
 
@@ -132,7 +136,7 @@ class Warehouse:
                 lambda: self._hot_startups("funding_rounds"),
                 lambda: self._hot_startups("revenue_metrics"),
                 lambda: self.investor_count,
-                lambda: self.newest_snapshot_id,
+                lambda: self.newest_snapshot,
             ]
         )
 
@@ -219,17 +223,27 @@ class Warehouse:
         """One row: earliest and latest counted date (both null when none)."""
         return self.counted_dates.agg(F.min("d").alias("min_date"), F.max("d").alias("max_date"))
 
+    @cached_property
+    def day_bounds(self) -> tuple[int | None, int | None]:
+        """The date bounds in days since 1970-01-01."""
+        return tuple(self.date_bounds.select(F.unix_date("min_date"), F.unix_date("max_date")).first())
+
     @cached_property
     def calendar_range(self) -> tuple[int, int]:
         """First and last day of the calendar, in days since 1970-01-01.
 
         The margin can reach past the year 9999, where Python's dates end.
         """
-        lo, hi = self.date_bounds.select(F.unix_date("min_date"), F.unix_date("max_date")).first()
+        lo, hi = self.day_bounds
         if lo is None or hi is None:
             lo = hi = (self.calendar_as_of - dt.date(1970, 1, 1)).days
         return lo - 365, hi + 365
 
+    @property
+    def calendar_origin(self) -> int:
+        """The day with key 1."""
+        return self.calendar_range[0]
+
     @property
     def calendar_days(self) -> int:
         first, last = self.calendar_range
@@ -240,14 +254,14 @@ class Warehouse:
         first, _ = self.calendar_range
         days = self.spark.range(0, self.calendar_days)
         dates = days.select(
-            (F.col("id") + 1).cast("long").alias("date_key"),
+            (F.col("id") + (first - self.calendar_origin + 1)).cast("long").alias("date_key"),
             F.date_from_unix_date((F.col("id") + first).cast("int")).alias("date"),
         )
         attrs = calendar_attributes("date")
         return dates.select("date_key", "date", *[v.alias(k) for k, v in attrs.items()])
 
     def _date_key(self, col: str) -> Column:
-        return date_key(col, F.date_from_unix_date(F.lit(self.calendar_range[0])))
+        return date_key(col, F.date_from_unix_date(F.lit(self.calendar_origin)))
 
     # Startup resolution -------------------------------------------------
 
@@ -451,27 +465,43 @@ class Warehouse:
     # Market -------------------------------------------------------------
 
     @cached_property
-    def newest_snapshot_id(self) -> int | None:
-        """Id of the newest quote snapshot: latest fetch time, then largest id."""
+    def newest_snapshot(self) -> tuple[str, int] | None:
+        """Fetch time and id of the newest quote snapshot: latest time, then largest id."""
         snaps = self.source("quote_snapshots")
         per_snapshot = snaps.groupBy("snapshot_id").agg(
             F.max(parse_timestamp("fetch_date")).alias("t")
         ).filter(F.col("t").isNotNull())
+        per_snapshot = per_snapshot.select("snapshot_id", "t", F.col("t").cast("string").alias("time"))
         row = per_snapshot.orderBy(F.col("t").desc(), F.col("snapshot_id").desc()).first()
-        return None if row is None else int(row["snapshot_id"])
+        return None if row is None else (row["time"], int(row["snapshot_id"]))
 
     @cached_property
     def fact_market_data(self) -> DataFrame:
-        snap_id = self.newest_snapshot_id
+        newest = self.newest_snapshot
         snaps = self.source("quote_snapshots")
-        if snap_id is None:
+        if newest is None:
             rows = snaps.limit(0)
         else:
-            rows = snaps.filter(F.col("snapshot_id") == F.lit(snap_id))
+            rows = snaps.filter(F.col("snapshot_id") == F.lit(newest[1]))
         return market_fact_from_snapshot(
             rows.drop("snapshot_id"), fetch_date=parse_timestamp("fetch_date")
         )
 
+    # What later deliveries need -------------------------------------------
+
+    def follow_up(self) -> dict[str, DataFrame]:
+        """Rows that wait for their startup, and what the calendar and the quotes have seen.
+
+        They are kept beside the warehouse tables, so that a later delivery can
+        admit waiting rows and extend the calendar without the old sources.
+        """
+        waiting = F.col("reason") == F.lit("unknown_startup")
+        return {
+            WAITING_FUNDING: self.funding_checked.where(waiting).select(*schemas.columns(schemas.FUNDING_ROUNDS)),
+            WAITING_REVENUE: self.revenue_checked.where(waiting).select(*schemas.columns(schemas.REVENUE_METRICS)),
+            LOAD_STATE: self.spark.createDataFrame([(*self.day_bounds, *(self.newest_snapshot or (None, None)))], LOAD_STATE_COLUMNS),
+        }
+
     # The seven tables ----------------------------------------------------
 
     def tables(self) -> dict[str, DataFrame]:

@@ -10,8 +10,11 @@ to the new tables in one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seedstack.operators import validation
+from seedstack.operators.delivery import Delivery
+from seedstack.operators.warehouse import Warehouse
 from seedstack.sources import schemas
 from seedstack.sources.store import TableStore, run_concurrently
 from seedstack.plans.common import open_warehouse, output_store, warehouse_store, write_and_read
@@ -132,6 +135,30 @@ def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFram
     return validation.warehouse_violations(tables)
 
 
+def load_tables(store: TableStore, wh: Warehouse) -> dict[str, DataFrame]:
+    """Write the seven tables, and what deliveries need, and switch to them once checked."""
+    return store.replace_many({**wh.tables(), **wh.follow_up()}, validate=validation.require_clean_warehouse)
+
+
+def add_delivery(store: TableStore, delivered: dict[str, DataFrame]) -> DataFrame:
+    """Bring a loaded warehouse up to date with new source rows.
+
+    ``delivered`` maps raw source names to rows.  Loaded rows and their surrogate keys
+    stay as they are, waiting rounds and reports enter once their startup is there,
+    and all tables switch together.  Adding the same rows again changes nothing.
+    Returns each table's rows before and after.
+    """
+    loaded = {name: store.read(name) for name in store.manifest()}
+    delivery = Delivery(store.spark, delivered, loaded)
+    appended = delivery.appended()
+    store.change(delivery.replaced(), appended, validate=delivery.check)
+    before = validation.loaded_counts(loaded).withColumnRenamed("row_count", "rows_before")
+    after = validation.loaded_counts({name: store.read(name) for name in loaded}).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name").select(
+        "table_name", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after"
+    )
+
+
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load of the star schema, replacing the warehouse only after validation.
 
@@ -143,7 +170,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the row count of each loaded table.
     """
     wh = open_warehouse(spark, source_dir, stage_checked=True)
-    tables = wh.tables()
+    wh.tables()
     reports = {
         "source_violations": validation.source_violations(wh.sources),
         "source_counts": validation.table_counts(wh.sources),
@@ -154,7 +181,7 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     _, written = run_concurrently(
         [
             lambda: output_store(spark, source_dir, "load_reports").replace_many(reports),
-            lambda: store.replace_many(tables, validate=validation.require_clean_warehouse),
+            lambda: load_tables(store, wh),
         ]
     )
     return validation.loaded_counts(written)

@@ -183,25 +183,48 @@ class TableStore:
             if self._fs.publish_text(f"{self.root}/_manifests/{number + 1}.json", text):
                 return
 
-    def replace_many(
+    def change(
         self,
-        tables: dict[str, DataFrame],
+        replaced: dict[str, DataFrame],
+        appended: dict[str, DataFrame],
         validate: Callable[[dict[str, DataFrame]], None] | None = None,
     ) -> dict[str, DataFrame]:
-        """Stage several tables, validate them together, then switch them all.
+        """Replace some tables and add rows to others, all at once.
 
-        ``validate`` receives the written tables and raises to abort; in that
-        case nothing becomes visible and the previous tables stay current.
+        New rows go to new folders, and earlier folders of a table stay as they
+        are.  ``validate`` receives the written rows and raises to abort; in that
+        case nothing becomes visible.  Returns the written rows.
         """
+        tables = {**replaced, **appended}
         staged = dict(
             zip(tables, run_concurrently([lambda n=n, d=d: self.stage(n, d) for n, d in tables.items()]))
         )
         written = {name: self.spark.read.parquet(path) for name, path in staged.items()}
         if validate is not None:
             validate(written)
-        self.commit(staged)
+
+        empty = {name for name in appended if written[name].isEmpty()}
+
+        def changed(current: dict) -> dict:
+            after = {**current, **{name: staged[name] for name in replaced}}
+            for name in appended:
+                if name in empty and name in current:
+                    continue
+                before = current.get(name, [])
+                after[name] = [*([before] if isinstance(before, str) else before), staged[name]]
+            return after
+
+        self._switch(changed)
         return written
 
+    def replace_many(
+        self,
+        tables: dict[str, DataFrame],
+        validate: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Stage several tables, validate them together, then switch them all."""
+        return self.change(tables, {}, validate)
+
     def replace(
         self,
         table: str,
@@ -221,14 +244,7 @@ class TableStore:
 
         Returns the appended rows as written.
         """
-        path = self.stage(table, rows)
-
-        def added(current: dict) -> dict:
-            before = current.get(table, [])
-            return {**current, table: [*([before] if isinstance(before, str) else before), path]}
-
-        self._switch(added)
-        return self.spark.read.parquet(path)
+        return self.change({}, {table: rows})[table]
 
     def ensure_tables(self, declared: dict) -> list[str]:
         """Create each declared table that does not exist yet, empty, in one commit.
