@@ -34,6 +34,18 @@ def _max_value(df: DataFrame, col: str) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"])
 
 
+def with_next_ids(target: DataFrame, batch: DataFrame, id_col: str, order_col: str | None = None) -> DataFrame:
+    """``batch`` with ids max(target id) + 1, + 2, ... in ``order_col`` order."""
+    numbered = with_dense_key(batch, order_col or id_col, "_n")
+    return numbered.withColumn(id_col, (F.col("_n") + F.lit(_max_value(target, id_col))).cast("long")).drop("_n")
+
+
+def with_next_prefixed_ids(target: DataFrame, batch: DataFrame, id_col: str, prefix: str, width: int) -> DataFrame:
+    """``batch`` with ids ``prefix`` + (n + i - 1), n = target row count, zero-padded to ``width``."""
+    numbered = with_dense_key(batch, id_col, "_n")
+    return numbered.withColumn(id_col, prefixed_id(F.col("_n") + F.lit(target.count() - 1), prefix, width)).drop("_n")
+
+
 def append_with_ids(
     target: DataFrame, batch: DataFrame, id_col: str, order_col: str, old_id_col: str | None = None
 ) -> DataFrame:
@@ -42,30 +54,21 @@ def append_with_ids(
     Target rows are unchanged.  With ``old_id_col`` the batch keeps its
     previous id in that column (null for target rows).
     """
-    start = _max_value(target, id_col)
-    numbered = with_dense_key(batch, order_col, "_n")
     if old_id_col is not None:
-        numbered = numbered.withColumn(old_id_col, F.col(id_col))
+        batch = batch.withColumn(old_id_col, F.col(id_col))
         target = target.withColumn(old_id_col, F.lit(None).cast("long"))
-    new_rows = numbered.withColumn(id_col, (F.col("_n") + F.lit(start)).cast("long"))
-    cols = target.columns
-    return target.unionByName(new_rows.select(*cols))
+    return target.unionByName(with_next_ids(target, batch, id_col, order_col).select(*target.columns))
 
 
 def append_with_prefixed_ids(
-    target: DataFrame, batch: DataFrame, id_col: str, order_col: str, prefix: str, width: int
+    target: DataFrame, batch: DataFrame, id_col: str, prefix: str, width: int
 ) -> DataFrame:
     """Append ``batch`` with ids ``prefix`` + (n + i - 1), n = target row count.
 
     Numbers are zero-padded to at least ``width`` digits.  Target rows,
     repeats included, pass through unchanged.
     """
-    n = target.count()
-    numbered = with_dense_key(batch, order_col, "_n")
-    new_rows = numbered.withColumn(
-        id_col, prefixed_id(F.col("_n") + F.lit(n - 1), prefix, width)
-    )
-    return target.unionByName(new_rows.select(*target.columns))
+    return target.unionByName(with_next_prefixed_ids(target, batch, id_col, prefix, width).select(*target.columns))
 
 
 def insert_missing(
@@ -226,27 +229,33 @@ def date_falls_on(text: Column, day: dt.date) -> Column:
     )
 
 
-def append_month_if_absent(
+def month_reading_if_absent(
     indicators: DataFrame, reading: DataFrame, as_of: dt.date, id_prefix: str = "IND", width: int = 4
 ) -> DataFrame:
-    """Add ``reading`` dated the first of ``as_of``'s month unless that day has one.
-
-    The new id is ``id_prefix`` and the row count, zero-padded.  Dates are
-    compared as days, so a reading stored with a time of day counts, and a
-    second run adds nothing.
-    """
+    """``reading`` dated the first of ``as_of``'s month, or no row if that day has one."""
     first = as_of.replace(day=1)
-    n = indicators.count()
     taken = indicators.filter(date_falls_on(F.col("date"), first)).select(
         F.lit(first.isoformat()).alias("date")
     ).distinct()
     new_row = reading.withColumns(
         {
             "date": F.lit(first.isoformat()),
-            "indicator_id": prefixed_id(F.lit(n), id_prefix, width),
+            "indicator_id": prefixed_id(F.lit(indicators.count()), id_prefix, width),
         }
-    ).join(taken, "date", "left_anti")
-    return indicators.unionByName(new_row.select(*indicators.columns))
+    )
+    return new_row.join(taken, "date", "left_anti").select(*indicators.columns)
+
+
+def append_month_if_absent(
+    indicators: DataFrame, reading: DataFrame, as_of: dt.date, id_prefix: str = "IND", width: int = 4
+) -> DataFrame:
+    """Add ``reading`` dated the first of ``as_of``'s month unless that day has one.
+
+    The new id is ``id_prefix`` and the row count, zero-padded.  Dates are
+    compared as days, so a reading stored with a time of day counts, and a
+    second run adds nothing.
+    """
+    return indicators.unionByName(month_reading_if_absent(indicators, reading, as_of, id_prefix, width))
 
 
 def newest_ids(df: DataFrame, id_col: str, n: int) -> DataFrame:

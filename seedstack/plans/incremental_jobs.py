@@ -8,6 +8,7 @@ be rerun safely.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,23 @@ from seedstack.operators import analytics, incremental
 from seedstack.plans.common import open_warehouse, output_store
 from seedstack.plans.warehouse_jobs import half_even_sql, iso_date_sql, with_warehouse_sql
 from seedstack.plans.dashboard_jobs import INDUSTRY_QUARTER_TRENDS_CTE_SQL
-from seedstack.operators.validation import table_counts
 from seedstack.operators.warehouse import Warehouse
+from seedstack.functions import parse_iso_date
 from seedstack.sources import read_source, schemas
+from seedstack.sources.store import TableStore, run_concurrently
 from seedstack.sources.tables import read_csv, write_csv
 
 # The month whose first day dates the next monthly report.
 ROLL_FORWARD_MONTH = dt.date(2026, 7, 1)
 # The last reported month before a projection.
 PROJECTION_LAST_MONTH = dt.date(2026, 6, 1)
+# Sources that periodic updates add to, with their numeric ids.
+GROWING = {
+    "startups": "startup_id", "funding_rounds": "funding_id", "revenue_metrics": "metric_id", "investors": "investor_id",
+    "market_trends": "trend_id", "competitors": None, "economic_indicators": None,
+}
+GROWTH_LOG = "growth_log"
+TRACKED_INDUSTRIES = ["FinTech", "HealthTech", "EdTech", "E-commerce", "SaaS", "AI/ML", "CleanTech", "FoodTech"]
 
 
 def sources_store(spark: SparkSession, source_dir: str):
@@ -33,15 +42,6 @@ def sources_store(spark: SparkSession, source_dir: str):
     return output_store(spark, source_dir, "sources")
 
 
-def growing_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The raw sources as earlier updates have left them."""
-    store = sources_store(spark, source_dir)
-    return {
-        name: store.read(name, schema) if store.exists(name) else read_source(spark, source_dir, name)
-        for name, schema in schemas.RAW_SOURCES.items()
-    }
-
-
 def merge_trends(market_trends: DataFrame, funding_star: DataFrame) -> DataFrame:
     """Insert derived industry-quarter trends that market_trends lacks."""
     candidates = analytics.industry_quarter_trends(funding_star)
@@ -208,62 +208,79 @@ def append_competitors(
     quoted) to ``out_path`` and returns it as read back.
     """
     merged = incremental.append_with_prefixed_ids(
-        competitors, batch, "competitor_id", "competitor_id", "COMP", 6
+        competitors, batch, "competitor_id", "COMP", 6
     )
     write_csv(merged, out_path)
     return read_csv(spark, out_path, schemas.COMPETITORS)
 
 
+def growing_store(spark: SparkSession, source_dir: str, folder: str) -> TableStore:
+    """A growing copy of the sources under ``folder``, which starts from their own files."""
+    store = TableStore(spark, folder)
+    missing = [name for name in GROWING if not store.exists(name)]
+    if missing:
+        store.commit({name: [f"{source_dir.rstrip('/')}/{name}.parquet"] for name in missing})
+    return store
+
+
+def quarter_trends(sources: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """A trend row for every tracked industry that has none for ``as_of``'s quarter.
+
+    The figures come from the rounds of that quarter; without rounds they are 0.
+    """
+    quarter = (as_of.month + 2) // 3
+    label, begin = f"Q{quarter} {as_of.year}", dt.date(as_of.year, 3 * quarter - 2, 1)
+    end = dt.date(as_of.year + quarter // 4, 3 * quarter % 12 + 1, 1)
+    day = parse_iso_date("funding_date")
+    rounds = sources["funding_rounds"].filter((day >= F.lit(begin)) & (day < F.lit(end)))
+    spark, trends = rounds.sparkSession, sources["market_trends"]
+    found = analytics.industry_quarter_trends(Warehouse(spark, {**sources, "funding_rounds": rounds}).funding_star)
+    wanted = spark.createDataFrame([(industry, label) for industry in TRACKED_INDUSTRIES], "industry string, quarter string")
+    fresh = wanted.join(trends.select("industry", "quarter"), ["industry", "quarter"], "left_anti")
+    fresh = fresh.join(found, ["industry", "quarter"], "left").na.fill(0, ["total_deals", "total_amount_invested", "average_deal_size"])
+    numbered = incremental.with_next_ids(trends, fresh.withColumn("trend_id", F.lit(None).cast("long")), "trend_id", "industry")
+    return numbered.select(*schemas.columns(schemas.MARKET_TRENDS))
+
+
 def source_growth_update(
-    spark: SparkSession,
-    source_dir: str,
-    new_startups: DataFrame,
-    new_rounds: DataFrame,
-    new_investors: DataFrame,
-    new_competitors: DataFrame,
-    indicator_reading: DataFrame,
-    as_of: dt.date = settings.SOURCE_UPDATE_AS_OF,
+    store: TableStore, new: dict[str, DataFrame], reading: DataFrame, as_of: dt.date, batch_id: str | None = None
 ) -> DataFrame:
-    """One periodic update of the raw sources, on top of the earlier ones.
-
-    Appends new startups, rounds and investors with ids continuing from the
-    current maxima, appends competitors with prefixed ids, rolls revenue
-    forward one month (for startups without a report for it), inserts missing industry-quarter trends and this
-    month's indicator reading.  Each table's new version is written to the
-    growing copy of the sources and switched in one step.  Returns the row
-    count of every updated table.
+    """One periodic update of a growing copy of the sources, on top of the earlier ones.
+
+    ``new`` holds startups, rounds, investors and competitors, which get ids that go on
+    from the current ones.  Then every startup reports its revenue for ``as_of``, grown
+    from its latest report, and the quarter's missing trends and the month's indicator
+    ``reading`` follow.  Rows are only added, as new files, and all tables switch in one
+    step together with a log of the update.  ``batch_id`` defaults to the date; an
+    update that the log already has is not applied again.  Returns its log rows.
     """
-    src = growing_sources(spark, source_dir)
-    startups = incremental.append_with_ids(src["startups"], new_startups, "startup_id", "startup_id")
-    rounds = incremental.append_with_ids(
-        src["funding_rounds"], new_rounds, "funding_id", "funding_id"
-    )
-    investors = incremental.append_with_ids(
-        src["investors"], new_investors, "investor_id", "investor_id"
-    )
-    competitors = incremental.append_with_prefixed_ids(
-        src["competitors"], new_competitors, "competitor_id", "competitor_id", "COMP", 6
-    )
-    month = as_of.replace(day=1)
-    reported = src["revenue_metrics"].filter(F.col("reporting_date") == F.lit(month.isoformat()))
-    new_revenue = (
-        incremental.roll_forward(startups, src["revenue_metrics"], month)
-        .select(*schemas.columns(schemas.REVENUE_METRICS))
-        .join(reported.select("startup_id").distinct(), "startup_id", "left_anti")
-    )
-    revenue = src["revenue_metrics"].unionByName(new_revenue)
-    trends = merge_trends(src["market_trends"], Warehouse(spark, src).funding_star)
-    indicators = insert_missing_indicator(src["economic_indicators"], indicator_reading, as_of)
-    store = sources_store(spark, source_dir)
-    written = store.replace_many(
-        {
-            "startups": startups,
-            "funding_rounds": rounds,
-            "investors": investors,
-            "competitors": competitors,
-            "revenue_metrics": revenue,
-            "market_trends": trends,
-            "economic_indicators": indicators,
-        }
-    )
-    return table_counts(written, sorted(written))
+    batch_id = batch_id or as_of.isoformat()
+    if store.exists(GROWTH_LOG):
+        logged = store.read(GROWTH_LOG).where(F.col("batch_id") == batch_id)
+        if not logged.isEmpty():
+            return logged.drop("batch_id")
+    have = {name: store.read(name, schemas.RAW_SOURCES[name]) for name in GROWING}
+    rows = {name: incremental.with_next_ids(have[name], new[name], GROWING[name]) for name in ("startups", "funding_rounds", "investors")}
+    rows["competitors"] = incremental.with_next_prefixed_ids(have["competitors"], new["competitors"], "competitor_id", "COMP", 6)
+    reported = have["revenue_metrics"].filter(F.col("reporting_date") == F.lit(as_of.isoformat())).select("startup_id").distinct()
+    startups = have["startups"].unionByName(rows["startups"])
+    rows["revenue_metrics"] = incremental.roll_forward(startups, have["revenue_metrics"], as_of).join(reported, "startup_id", "left_anti")
+    grown = {**have, "startups": startups, "funding_rounds": have["funding_rounds"].unionByName(rows["funding_rounds"])}
+    rows["market_trends"] = quarter_trends(grown, as_of)
+    rows["economic_indicators"] = incremental.month_reading_if_absent(have["economic_indicators"], reading, as_of)
+
+    names = list(rows)
+    paths = dict(zip(names, run_concurrently([lambda n=n: store.stage(n, rows[n].select(*have[n].columns)) for n in names]), strict=True))
+
+    def grown_by(name: str) -> DataFrame:
+        key = F.lit(None) if GROWING[name] is None else F.max(GROWING[name])
+        added = store.spark.read.schema(schemas.RAW_SOURCES[name]).parquet(paths[name])
+        both = have[name].withColumn("_new", F.lit(0)).unionByName(added.withColumn("_new", F.lit(1)))
+        return both.agg(F.sum("_new").alias("rows_added"), F.count(F.lit(1)).alias("row_count"), key.cast("long").alias("highest_id")).select(
+            F.lit(batch_id).alias("batch_id"), F.lit(as_of.isoformat()).alias("run_date"), F.lit(name).alias("table_name"),
+            F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"), "row_count", "highest_id",
+        )
+
+    log = reduce(DataFrame.unionByName, [grown_by(name) for name in names])
+    store.publish({}, {**paths, GROWTH_LOG: store.stage(GROWTH_LOG, log)})
+    return store.read(GROWTH_LOG).where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -172,7 +172,19 @@ class TableStore:
 
     def commit(self, paths: dict[str, str | list[str]]) -> None:
         """Switch the given tables to their staged folders in one step."""
-        self._switch(lambda current: {**current, **paths})
+        self.publish(paths, {})
+
+    def publish(self, replaced: dict[str, str | list[str]], added: dict[str, str]) -> None:
+        """Switch some tables to staged folders and add folders to others, in one step."""
+
+        def changed(current: dict) -> dict:
+            after = {**current, **replaced}
+            for name, path in added.items():
+                before = current.get(name, [])
+                after[name] = [*([before] if isinstance(before, str) else before), path]
+            return after
+
+        self._switch(changed)
 
     def _switch(self, change: Callable[[dict], dict]) -> None:
         """Publish the changed mapping; start again when another writer was first."""
@@ -203,18 +215,8 @@ class TableStore:
         if validate is not None:
             validate(written)
 
-        empty = {name for name in appended if written[name].isEmpty()}
-
-        def changed(current: dict) -> dict:
-            after = {**current, **{name: staged[name] for name in replaced}}
-            for name in appended:
-                if name in empty and name in current:
-                    continue
-                before = current.get(name, [])
-                after[name] = [*([before] if isinstance(before, str) else before), staged[name]]
-            return after
-
-        self._switch(changed)
+        added = {name: staged[name] for name in appended if not written[name].isEmpty() or not self.exists(name)}
+        self.publish({name: staged[name] for name in replaced}, added)
         return written
 
     def replace_many(

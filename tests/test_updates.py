@@ -18,24 +18,37 @@ def _copy(spark, src, dst):
 
 
 def test_monthly_updates_accumulate(spark, odd, tmp_path):
-    src = str(tmp_path / "sources")
-    _copy(spark, odd, src)
-    none = {n: read_source(spark, src, n).limit(0) for n in ("funding_rounds", "investors", "competitors")}
-    # A made-up startup, delivered once in each month.
-    batch = read_source(spark, src, "startups").filter("startup_id IS NOT NULL").limit(1)
-    reading = read_source(spark, src, "economic_indicators").limit(1)
-    before = read_source(spark, src, "startups").count()
-    incremental_jobs.revenue_roll_forward(spark, src)
-    for as_of in (dt.date(2026, 8, 1), dt.date(2026, 9, 1)):
-        incremental_jobs.source_growth_update(
-            spark, src, batch, none["funding_rounds"], none["investors"], none["competitors"], reading, as_of
-        )
-    store = incremental_jobs.sources_store(spark, src)
-    assert store.read("startups").count() == before + 2
-    revenue = store.read("revenue_metrics").filter(F.col("reporting_date").isin("2026-07-01", "2026-08-01", "2026-09-01"))
-    months = {r["reporting_date"]: r["count"] for r in revenue.groupBy("reporting_date").count().collect()}
-    assert len(months) == 3
-    assert revenue.select("metric_id").distinct().count() == revenue.count()
+    store = incremental_jobs.growing_store(spark, odd, str(tmp_path / "growing"))
+    given = {n: store.read(n) for n in incremental_jobs.GROWING}
+    # Made-up batches: one startup that all months deliver, and two rounds in the first quarter.
+    new = {n: given[n].limit(0) for n in ("investors", "competitors")}
+    new["startups"] = given["startups"].limit(1)
+    new["funding_rounds"] = given["funding_rounds"].filter("startup_id IS NOT NULL AND amount_raised > 0").limit(2).withColumn("funding_date", F.lit("2026-08-20"))
+    reading = given["economic_indicators"].limit(1)
+    months = [dt.date(2026, m, 1) for m in (8, 9, 10)]
+    logs = {m: {r.table_name: r for r in incremental_jobs.source_growth_update(store, new, reading, m).collect()} for m in months}
+    files = store.manifest()
+    again = incremental_jobs.source_growth_update(store, new, reading, months[1]).collect()
+    assert {r.table_name: r for r in again} == logs[months[1]] and store.manifest() == files
+
+    last = logs[months[-1]]
+    for name, ident in incremental_jobs.GROWING.items():
+        table = store.read(name)
+        assert store.paths(name)[0].endswith(f"odd/{name}.parquet")  # the given files are still in use
+        assert last[name].row_count == table.count() == given[name].count() + sum(log[name].rows_added for log in logs.values())
+        assert last[name].highest_id == (table.agg(F.max(ident)).first()[0] if ident else None)
+    assert [log["startups"].rows_added for log in logs.values()] == [1, 1, 1]
+    assert [log["market_trends"].rows_added for log in logs.values()] == [8, 0, 8]
+    assert store.read("market_trends").filter("quarter = 'Q3 2026'").agg(F.sum("total_deals")).first()[0] in (1, 2)
+
+    revenue = store.read("revenue_metrics")
+    counts = [revenue.filter(F.col("reporting_date") == m.isoformat()).count() for m in months]
+    startups = given["startups"].select("startup_id").distinct().count()
+    assert counts == [startups + 1, startups + 2, startups + 3]
+    august, september = ({r.startup_id: r for r in revenue.filter(F.col("reporting_date") == m.isoformat()).collect()} for m in months[:2])
+    for startup, report in august.items():  # September grows from August
+        if report.monthly_revenue is not None:
+            assert abs(september[startup].monthly_revenue - report.monthly_revenue * 1.1) < 0.01
 
 
 def test_calendar_reaches_past_year_9999(spark):
