@@ -63,3 +63,24 @@ def finite_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 def drop_unresolved(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Drop rows where any of the required keys is null."""
     return df.dropna(subset=list(keys))
+
+
+def blanks_to_null(df: DataFrame) -> DataFrame:
+    """Empty texts and NaN as null, as files without a null of their own need it."""
+    kinds = {f.name: f.dataType.typeName() for f in df.schema}
+    cleaned = [
+        F.when(F.col(c) != "", F.col(c)).alias(c) if kind == "string" else F.nullif(F.col(c), F.lit(float("nan"))).alias(c) if kind == "double" else F.col(c)
+        for c, kind in kinds.items()
+    ]
+    return df.select(*cleaned)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Filled rows and exact number of different values of every column, in one pass.
+
+    Equal values are counted before they are shuffled, so a column with one value in
+    most rows costs little.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    return counts.groupBy("column_name").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("filled_rows"), F.count("value").alias("distinct_values"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedstack.functions import exact_sum, hash_fraction
-from seedstack.operators.keys import with_dense_key
+from seedstack.operators.distribution import exact_quantiles
 from seedstack.operators.lookups import broadcast_if_bounded
 
 SUCCESS_STAGES = ("Series B", "Series C", "Growth")
@@ -82,24 +82,8 @@ def holdout_split(df: DataFrame, key: str, seed: int = 42, test_fraction: float
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
-    """The exact ``q`` quantile of the non-null values, interpolating linearly.
-
-    The values are ranked in parallel with dense keys and the one or two order
-    statistics needed are read, so no single task holds all values.
-    """
-    values = df.select(F.col(col).alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    n = values.count()
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    ranked = with_dense_key(values, "x", "_rank")
-    picked = {
-        r["_rank"]: r["x"]
-        for r in ranked.filter(F.col("_rank").isin(lo + 1, hi + 1)).select("_rank", "x").collect()
-    }
-    a, b = picked[lo + 1], picked[hi + 1]
-    return a if a == b else a + (b - a) * (pos - lo)
+    """The exact ``q`` quantile of the finite values, interpolating linearly."""
+    return exact_quantiles(df, [], col, {"q": q}).first()["q"]
 
 
 def impute_medians(star: DataFrame) -> DataFrame:

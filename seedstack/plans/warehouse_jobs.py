@@ -9,14 +9,18 @@ to the new tables in one step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedstack.operators import validation
+from seedstack.operators.cleaning import blanks_to_null, column_profile
 from seedstack.operators.delivery import Delivery
 from seedstack.operators.warehouse import Warehouse
 from seedstack.sources import schemas
 from seedstack.sources.store import TableStore, run_concurrently
+from seedstack.sources.tables import read_csv
 from seedstack.plans.common import open_warehouse, output_store, warehouse_store, write_and_read
 
 
@@ -159,6 +163,18 @@ def add_delivery(store: TableStore, delivered: dict[str, DataFrame]) -> DataFram
     )
 
 
+def load_from_drops(store: TableStore, sources: dict[str, DataFrame], drops: dict[str, str]) -> DataFrame:
+    """Full load in which the sources in ``drops`` come from CSV folders or files.
+
+    The other ``sources`` are given as they are.  Empty texts and NaN of the files count
+    as null.  Returns a profile of every column of the files as it was read.
+    """
+    read = {name: blanks_to_null(read_csv(store.spark, path, schemas.RAW_SOURCES[name])) for name, path in drops.items()}
+    load_tables(store, Warehouse(store.spark, {**sources, **read}, stage_checked=True))
+    profiles = [column_profile(table).select(F.lit(name).alias("table_name"), "column_name", "filled_rows", "distinct_values") for name, table in read.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load of the star schema, replacing the warehouse only after validation.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seedstack.operators.warehouse import Warehouse
 from seedstack.plans import warehouse_jobs
-from seedstack.sources import read_sources
+from seedstack.sources import read_sources, schemas
 from seedstack.sources.store import TableStore
+from seedstack.sources.tables import read_csv, write_csv
 
 KEYS = {"startup_key", "investor_key", "accelerator_key", "date_key", "funding_key", "revenue_key", "market_key"}
 TABLES = ["dim_startup", "dim_investor", "dim_accelerator", "dim_date", "fact_funding", "fact_revenue", "fact_market_data"]
@@ -80,3 +81,25 @@ def test_a_warehouse_can_start_empty(spark, odd, whole, tmp_path):
     store = load(spark, {n: s.limit(0) for n, s in sources.items()}, tmp_path / "store")
     warehouse_jobs.add_delivery(store, sources)
     assert resolved(store) == whole
+
+
+def test_csv_drops_load_like_the_tables(spark, odd, whole, tmp_path):
+    sources, drops = read_sources(spark, odd), {}
+    awkward = 'a, "b"\nc\r\n  d\\ '  # made-up text that files break easily
+    names = ("accelerators", "economic_indicators", "competitors", "quote_snapshots")
+    extra = sources["competitors"].limit(1).withColumns({"competitor_id": F.lit("X"), "competitive_advantage": F.lit(awkward), "market_share": F.lit(float("nan")), "company_name": F.lit("")})
+    given = {**sources, "competitors": sources["competitors"].unionByName(extra)}
+    for name in names:
+        drops[name] = str(tmp_path / f"{name}.csv")
+        write_csv(given[name], drops[name])
+    store = TableStore(spark, str(tmp_path / "store"))
+    rest = {n: s for n, s in sources.items() if n not in names}
+    profile = {(r.table_name, r.column_name): (r.filled_rows, r.distinct_values) for r in warehouse_jobs.load_from_drops(store, rest, drops).collect()}
+    assert resolved(store) == whole
+    for name in names:
+        rows = given[name].collect()
+        for column in given[name].columns:
+            values = [r[column] for r in rows if r[column] not in (None, "") and r[column] == r[column]]
+            assert profile[name, column] == (len(values), len(set(values))), (name, column)
+    read = read_csv(spark, drops["competitors"], schemas.COMPETITORS)
+    assert read.where("competitor_id = 'X'").first()["competitive_advantage"] == awkward
