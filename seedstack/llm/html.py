@@ -37,10 +37,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 DROPPED = set("audio button canvas dialog fieldset footer form head iframe input label menu nav noscript object script select style svg template textarea title video aside".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+# Parts of class names and ids that leave no doubt, as in "site-footer", and words that
+# count only as a whole name: "social-impact" may be an article's section.
 DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|breadcrumbs?|comments?|cookies?|disqus|footer|navbar|navigation|newsletter|popup|sidebar|subscribe|toolbar)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:banner|consent|menu|modal|nav|notices?|promo|related|replies|respond|share|sharing|signup|social|sponsor(?:ed)?|widget)(?:$|\s)"
 )
+# Elements that stand within a line of text, so that the text goes on behind them.
+WITHIN = INLINE | set("audio button canvas iframe label noscript object script select style svg template textarea video".split())
 # An opening tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = set("article aside blockquote body details div dl fieldset figure footer form header main nav ol section table td th ul".split())
@@ -69,7 +73,7 @@ class PageReader(HTMLParser):
                 self.blocks.append((text, around, self.articles > 0, self.mains > 0))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE and not attrs:
+        if tag in INLINE and not attrs and not self.dropping:
             return
         if tag in VOID:
             if tag == "br":
@@ -83,11 +87,12 @@ class PageReader(HTMLParser):
             or bool(DROPPED_NAMES.search(f"{named.get('class', '')} {named.get('id', '')}"))
         ) and tag not in ("body", "html", "article", "main")
         marked = marked or tag == "header" and not self.articles or tag == "article" and "comment" in f"{named.get('class', '')} {named.get('id', '')}"
-        if tag in INLINE and not marked:
+        # Within a dropped element, inline elements count too: their ends must not end it.
+        if tag in INLINE and not marked and not self.dropping:
             return
-        if not self.dropping:
+        if not self.dropping and tag not in WITHIN:
             self.flush()
-        if tag in ENDS or tag not in INLINE:
+        if tag in ENDS or tag not in WITHIN:
             self.close_open(ENDS.get(tag, {"p"}))
         self.open.append((tag, len(self.content), marked))
         self.content.append([tag])
@@ -118,7 +123,7 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                if not self.dropping:
+                if not self.dropping and tag not in WITHIN:
                     self.flush()
                 return self.end(k)
         if tag == "p" and not self.dropping:
