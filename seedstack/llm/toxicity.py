@@ -25,10 +25,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedstack.llm.common import map_batches, read_table, text_bytes
+from seedstack.llm.common import map_batches, read_table, staged, text_bytes
 from seedstack.llm.words import cut, find_words, grouped
 
 SAMPLE = 6000
@@ -201,72 +201,79 @@ def set_thresholds(model: ToxicityModel, fitted: pd.DataFrame, others: pd.DataFr
             model.thresholds[str(name)] = own
 
 
-def score_histogram(docs: DataFrame, model: ToxicityModel) -> pd.DataFrame:
-    """Toxic and clean documents of each language at each logit, in steps of ``LOGIT_STEP``."""
+def document_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id``, ``lang`` and ``toxicity`` of every row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def place(batch: pa.RecordBatch) -> dict:
-        scores = np.clip(shared.value.scores(text_bytes(batch["text"])), 1e-4, 1 - 1e-4)
-        step = np.rint(np.log(scores / (1 - scores)) / LOGIT_STEP).astype(np.int32)
-        return {"lang": batch["lang"], "toxic": batch["toxic"], "step": pa.array(step)}
+    def score(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "lang": batch["lang"], "toxicity": pa.array(shared.value.scores(text_bytes(batch["text"])), pa.float64())}
+
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), lang, "text"), score, "doc_id long, lang string, toxicity double")
+
+
+def score_histogram(scores: DataFrame, labels: DataFrame) -> pd.DataFrame:
+    """Toxic and clean documents of each language at each logit, in steps of ``LOGIT_STEP``."""
+    score = F.least(F.greatest("toxicity", F.lit(1e-4)), F.lit(1 - 1e-4))
+    found = scores.join(labels, "doc_id").groupBy(F.coalesce("lang", F.lit("")).alias("lang"), F.rint(F.log(score / (1 - score)) / LOGIT_STEP).alias("step"))
+    found = found.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    return found.select("lang", (F.col("step") * LOGIT_STEP).alias("logit"), "toxic", "clean").orderBy("lang", "logit").toPandas()
 
-    rows = map_batches(docs.select("lang", F.col("toxic").cast("int").alias("toxic"), "text"), place, "lang string, toxic int, step int")
-    found = rows.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), (F.col("step") * LOGIT_STEP).alias("logit"))
-    return found.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).orderBy("lang", "logit").toPandas()
 
+def train_and_score(docs: DataFrame, labels: DataFrame, held_out: int | None = None, sample: int = SAMPLE) -> tuple[ToxicityModel, DataFrame]:
+    """The model fitted on labelled documents, and the scores of all ``docs``.
 
-def train(docs: DataFrame, labels: DataFrame, held_out: int | None = None, sample: int = SAMPLE) -> ToxicityModel:
-    """Fits the model on labelled documents; ``held_out`` names a fold to leave alone."""
+    ``held_out`` names a fold whose labels are left alone.  The thresholds come from
+    joining labels to scores, so no text is shuffled.
+    """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
     if held_out is not None:
         known = known.where(fold(F.col("doc_id")) != held_out)
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
-    texts = docs.select("doc_id", "text", lang)
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
+    rows = docs.select("doc_id", "text", lang).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
     toxic = np.array(rows["toxic"].to_pylist())
     model, logits = fit(text_bytes(rows["text"].combine_chunks()), toxic)
+    scores = staged(document_scores(docs, model), "toxicity-scores")
     if logits is not None:
         fitted = pd.DataFrame({"lang": [x or "" for x in rows["lang"].to_pylist()], "logit": logits.astype(float), "toxic": toxic, "clean": 1 - toxic})
-        others = known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
-        set_thresholds(model, fitted, score_histogram(texts.join(others, "doc_id"), model))
-    return model
+        set_thresholds(model, fitted, score_histogram(scores, known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")))
+    return model, scores
 
 
 def fold(doc_id, folds: int = 4):
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` and its language's ``toxicity_threshold``; other columns stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def threshold_of(lang: Column, model: ToxicityModel) -> Column:
+    """The threshold of each row's language."""
+    own = [F.lit(x) for pair in model.thresholds.items() for x in pair]
+    common = F.lit(model.threshold)
+    return F.coalesce(F.try_element_at(F.create_map(*own), F.coalesce(lang, F.lit(""))), common) if own else common
 
-    def score(batch: pa.RecordBatch) -> dict:
-        model = shared.value
-        columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-        lang = batch["lang"].to_pylist() if "lang" in columns else [None] * batch.num_rows
-        return columns | {
-            "toxicity": pa.array(model.scores(text_bytes(batch["text"])), pa.float64()),
-            "toxicity_threshold": pa.array([model.thresholds.get(x or "", model.threshold) for x in lang], pa.float64()),
-        }
 
-    kept = docs.drop("toxicity", "toxicity_threshold")
-    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return map_batches(kept, score, f"{own}, toxicity double, toxicity_threshold double")
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the classifier finds clean, with all their columns."""
+    model, _ = train_and_score(docs, labels)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    has_lang = "lang" in docs.columns
 
+    def keep(batch: pa.RecordBatch) -> dict:
+        model = shared.value
+        langs = batch["lang"].to_pylist() if has_lang else [None] * batch.num_rows
+        clean = model.scores(text_bytes(batch["text"])) < [model.thresholds.get(x or "", model.threshold) for x in langs]
+        kept = batch.filter(pa.array(clean))
+        return {name: kept.column(i) for i, name in enumerate(kept.schema.names)}
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier finds clean, with their own columns."""
-    found = scored(docs, train(docs, labels))
-    return found.where("toxicity < toxicity_threshold").select(docs.columns)
+    return map_batches(docs, keep, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
 
 
 def toxicity_scores(spark: SparkSession, folder: str, held_out: int = 2, threshold: float = 0.3) -> DataFrame:
     """Scores of all documents by a model that never saw the labels of one fold."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    found = scored(docs, train(docs, read_table(spark, folder, "labels"), held_out))
-    return found.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(fold(F.col("doc_id")) == held_out, F.lit(False)).alias("held_out"),
-        F.col("toxicity").alias("score"), (F.col("toxicity") >= threshold).cast("int").alias("predicted"), "toxicity_threshold",
+    model, scores = train_and_score(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), held_out)
+    return scores.select(
+        "doc_id", F.coalesce(fold(F.col("doc_id")) == held_out, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"), (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
+        threshold_of(F.col("lang"), model).alias("toxicity_threshold"),
     )

@@ -155,6 +155,15 @@ def test_main_text(spark):
     assert (50, "", 0) in found and (51, "", 0) in found and found.count((52, "only text", 9)) == 2
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p>A<span class='share'>Share <span>now</span> this</span> b</p><p>c</p>", "A b\nc"),  # an inner end doesn't end the outer element
+    ("<p>One <span class='ad'>Buy</span> two <script>x()</script>three</p>", "One two three"),  # the paragraph goes on
+    ("<section class='social-impact'><p>Kept</p></section><div class='social'>f t</div><div class='site-footer'>x</div>", "Kept"),
+])
+def test_dropped_elements_in_a_page(page, text):
+    assert "\n".join(html.read_page(f"<article>{page}</article>")[0]) == text
+
+
 def test_templates_of_two_designs(spark):
     # A made-up site whose two page designs end with different unmarked notices.
     story = "<body><div class='story'><h1>T{0}</h1><p>Text {0}</p><div>Call us now</div></div></body>"
@@ -170,7 +179,7 @@ def test_thresholds_cover_all_labelled_documents(spark):
     rows = [(i, " ".join(rng.choice(["sun", "rain", "wind"]) for _ in range(20)) + " grubble" * (i % 4 == 0), "de" if i % 3 == 0 else "en") for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
-    model = toxicity.train(table, labels, sample=60)
+    model, _ = toxicity.train_and_score(table, labels, sample=60)
     assert set(model.thresholds) == {"de", "en"}
     assert toxicity.without_toxic(table, labels).where("text LIKE '%grubble%'").count() == 0
 
@@ -182,10 +191,13 @@ def test_toxicity(spark, docs, none):
     rows = [(i, t + " grubble you" if i % 5 == 0 else t, "en") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
-    model = toxicity.train(table, labels, held_out=2)
-    scores = {r.doc_id: r.toxicity for r in toxicity.scored(table, model).collect()}
+    model, found = toxicity.train_and_score(table, labels, held_out=2)
+    scores = {r.doc_id: r.toxicity for r in found.collect()}
     assert min(s for i, s in scores.items() if i % 5 == 0) > max(s for i, s in scores.items() if i % 5)
-    assert toxicity.scored(docs, model).count() == len(ROWS) and toxicity.without_toxic(none, labels).count() == 0
+    assert toxicity.document_scores(docs, model).count() == len(ROWS) and toxicity.without_toxic(none, labels).count() == 0
+    own = table.selectExpr("*", "'mine' AS toxicity", "map('a', doc_id) AS given")
+    kept = toxicity.without_toxic(own, labels)
+    assert kept.columns == own.columns and {r.toxicity for r in kept.collect()} == {"mine"} and {r.given["a"] % 5 == 0 for r in kept.collect()} == {False}
 
 
 def test_language_model(docs, none):
