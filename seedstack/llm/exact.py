@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from seedstack.llm.common import read_table, staged
 
@@ -62,12 +63,17 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
 
 def distinct_texts(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row of ``docs`` per text, with all its columns: the one with the largest id."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    row = F.struct(docs["doc_id"], docs["text"].isNotNull().alias("given"), *[docs[c] for c in others])
+    others = [f for f in docs.schema if f.name not in ("doc_id", "text")]
+    # Maps have no order to choose by, but their entries do.
+    own = F.struct(F.lit(0), *[(F.map_entries(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)).alias(f.name) for f in others])
+    row = F.struct("doc_id", F.col("text").isNotNull().alias("given"), own.alias("own"))
     rows = docs.select(row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     kept = _combined(rows.select("row", "text", sha256(F.col("text")).alias("digest")), salts)
-    text = F.when(F.col("row.given"), F.col("text")).alias("text")
-    return kept.select(*[text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    back = {"doc_id": F.col("row.doc_id"), "text": F.when(F.col("row.given"), F.col("text"))}
+    for f in others:
+        value = F.col("row.own").getField(f.name)
+        back[f.name] = F.map_from_entries(value) if isinstance(f.dataType, MapType) else value
+    return kept.select(*[back[c].alias(c) for c in docs.columns])
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

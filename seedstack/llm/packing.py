@@ -118,7 +118,10 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY, pack_pieces: int
 def packed_pieces(docs: DataFrame, spec: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
     pieces = token_pieces(docs, spec or tokenizer_spec()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(staged(pieces, "pieces"))
+    # One null would turn a whole column of ids into inexact numbers on the way.
+    pieces = pieces.withColumns({"has_id": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
+    packed = pack_best_fit(staged(pieces, "pieces"))
+    return packed.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
