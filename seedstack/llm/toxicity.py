@@ -115,9 +115,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 3) -> tuple[ToxicityM
     found, begin = [], 0
     for group in grouped(texts, BLOCK_BYTES):
         buckets, text = word_buckets(group)
-        found.append((buckets, text + begin))
+        found.append((buckets, (text + begin).astype(np.int32)))
         begin += len(group)
     buckets, text = np.concatenate([b for b, _ in found]), np.concatenate([t for _, t in found])
+    del found
     rate = toxic.mean()
     own = toxic[text]
     words = np.zeros((len(text), 2), np.float32)
@@ -233,11 +234,14 @@ def train_and_score(docs: DataFrame, labels: DataFrame, held_out: int | None = N
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
     rows = docs.select("doc_id", "text", lang).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
-    toxic = np.array(rows["toxic"].to_pylist())
-    model, logits = fit(text_bytes(rows["text"].combine_chunks()), toxic)
+    toxic, langs, texts = np.array(rows["toxic"].to_pylist()), [x or "" for x in rows["lang"].to_pylist()], text_bytes(rows["text"].combine_chunks())
+    del rows
+    model, logits = fit(texts, toxic)
+    del texts  # the driver needs its memory for the jobs that follow
+    pa.default_memory_pool().release_unused()
     scores = staged(document_scores(docs, model), "toxicity-scores")
     if logits is not None:
-        fitted = pd.DataFrame({"lang": [x or "" for x in rows["lang"].to_pylist()], "logit": logits.astype(float), "toxic": toxic, "clean": 1 - toxic})
+        fitted = pd.DataFrame({"lang": langs, "logit": logits.astype(float), "toxic": toxic, "clean": 1 - toxic})
         set_thresholds(model, fitted, score_histogram(scores, known.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")))
     return model, scores
 
