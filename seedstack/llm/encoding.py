@@ -64,7 +64,7 @@ def round_trip_digests(encoded: DataFrame, spec: str, step: int = 1 << 16) -> Da
             for begin in range(0, len(ids), step):
                 part = ids[begin : begin + step]
                 written.update(b" " * (begin > 0) + b" ".join(map(decimal.__getitem__, part.tolist())))
-                text.update(decoder.raw(part))
+                text.update(decoder.feed(part).encode())
             of_ids.append(written.hexdigest())
             of_text.append(text.hexdigest())
         return {"doc_id": batch["doc_id"], "n_tokens": batch["n_tokens"], "ids_sha256": pa.array(of_ids), "decoded_sha256": pa.array(of_text)}

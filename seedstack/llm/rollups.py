@@ -11,8 +11,10 @@ again changes nothing, and a stopped run leaves no trace in the totals.
 
 * Null and empty texts count as documents with no tokens.  A null source or
   language is a group of its own.
-* A document id stands for one document: of repeated rows one counts.  Rows
-  without an id are left out, as later batches could not find them again.
+* A document id stands for one document: of rows that share an id, the one with
+  the smallest text hash, source and language counts.  Rows without an id are left
+  out, as later batches could not find them again.
+* An empty table gives no totals; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedstack.llm.common import WORD_TOKENIZER, map_batches, read_table, text_bytes, tokenizer_spec
+from seedstack.llm.common import WORD_TOKENIZER, map_batches, text_bytes, tokenizer_spec
 from seedstack.llm.subwords import encoder_of
 from seedstack.settings import run_dir
 from seedstack.sources.store import publish_text_file, read_text_file
@@ -47,6 +49,12 @@ def counted(docs: DataFrame, spec: str) -> DataFrame:
     return map_batches(docs, count, f"{own}, n_tokens long")
 
 
+def one_per_document(rows: DataFrame) -> DataFrame:
+    """Of the rows of each id always the same one."""
+    rest = [c for c in rows.columns if c not in ("doc_id", "text_hash", *SPLIT)]
+    return rows.groupBy("doc_id").agg(F.min(F.struct("text_hash", *SPLIT, *rest)).alias("row")).select("doc_id", "row.*")
+
+
 class TokenLedger:
     """The batches of one tokenizer version under ``folder``."""
 
@@ -61,6 +69,9 @@ class TokenLedger:
             found.append(json.loads(text))
         return found
 
+    def has(self, batch_id: str) -> bool:
+        return any(b["id"] == batch_id and b["version"] == self.version for b in self.batches())
+
     def entries(self) -> DataFrame:
         paths = [b["path"] for b in self.batches() if b["version"] == self.version]
         return self.spark.read.schema(ROWS).parquet(*paths) if paths else self.spark.createDataFrame([], ROWS)
@@ -93,14 +104,16 @@ class TokenLedger:
                 return True
 
     def bring_up_to(self, docs: DataFrame, batch_id: str) -> bool:
-        """Commits what changed between the counted documents and ``docs``."""
+        """Commits what changed between the counted documents and ``docs``; False if the batch id came before."""
+        if self.has(batch_id):
+            return False
         now = docs.where("doc_id IS NOT NULL").select(
             docs["doc_id"].cast("long").alias("doc_id"), *SPLIT, F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text",
         )
         if not self.batches():
-            new = counted(now, self.spec).dropDuplicates(["doc_id"])
+            new = one_per_document(counted(now, self.spec))
             return self.commit(batch_id, new.withColumn("sign", F.lit(1)))
-        was, seen = self.current(), now.drop("text").dropDuplicates(["doc_id"])
+        was, seen = self.current(), one_per_document(now.drop("text"))
         key = ["doc_id", *SPLIT, "text_hash"]
 
         def equal(a: DataFrame, b: DataFrame):
@@ -110,12 +123,17 @@ class TokenLedger:
         ids = seen.join(was, equal(seen, was), "left_anti").select("doc_id", "text_hash", *[F.col(c).alias(f"new_{c}") for c in SPLIT])
         changed = now.join(ids, ["doc_id", "text_hash"])
         changed = changed.where(" AND ".join(f"{c} <=> new_{c}" for c in SPLIT)).select(now.columns)
-        come = counted(changed, self.spec).dropDuplicates(["doc_id"]).withColumn("sign", F.lit(1))
+        come = one_per_document(counted(changed, self.spec)).withColumn("sign", F.lit(1))
         return self.commit(batch_id, gone.unionByName(come))
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of all documents, from a new ledger that takes them as its first batch."""
+def token_totals(spark: SparkSession, deliveries: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Token totals after some (batch id, all documents at that time), from a new ledger.
+
+    The first delivery is counted whole, each later one by what it changed.  One
+    whose batch id came before changes nothing.
+    """
     ledger = TokenLedger(spark, run_dir(spark, "token-ledger"), tokenizer_spec())
-    ledger.bring_up_to(read_table(spark, folder, "documents"), "documents")
+    for batch_id, docs in deliveries:
+        ledger.bring_up_to(docs, batch_id)
     return ledger.totals()

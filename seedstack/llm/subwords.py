@@ -3,13 +3,14 @@
 The encoder is a transducer: text goes in block by block, ids come out as soon
 as no later text can change them, and what it holds between blocks is bounded.
 
+* The ids of every prefix of a word end in exactly one token.  It is the one that
+  may stand behind the last token of the prefix before it, and it is at most
+  ``lookahead`` bytes long, the longest token that the merge list can build.
+* What all prefixes that end within the last ``lookahead`` bytes share is
+  therefore final and is emitted, so a run without white space may have any length.
 * White space ends every merge, so a finished word is final.  Words repeat, so
-  their ids are remembered (a bounded table), and the unseen words of a block
-  are merged together, one merge per word and step, as array operations.
-* A run without white space can be very long.  In it, the ids of every prefix
-  end in exactly one token, and that token is at most ``lookahead`` bytes long,
-  the longest token that the merge list can build.  What all prefixes that end
-  within the last ``lookahead`` bytes share is therefore final and is emitted.
+  their ids are remembered (a bounded table), and the unseen words of a block go
+  through the transducer side by side, as array operations.
 
 The decoder maps ids to the bytes of their token strings and bytes to text with
 an incremental UTF-8 state machine, so ids may also arrive in pieces.
@@ -34,7 +35,10 @@ BLOCK_BYTES = 1 << 20
 WORD_SLOTS = 1 << 21
 REMEMBERED_IDS = 1 << 23
 LONG_RUN = 256
+REMEMBERED_PAIRS = 1 << 16
 NEVER = np.iinfo(np.int32).max
+START = -1
+HASH_BASE, HASH_SPREAD = np.uint64(0x5851F42D4C957F2D), np.uint64(0x9E3779B97F4A7C15)
 
 # The tokenizer's own split pattern, for lower-case ASCII without white space.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9 ]+| ")
@@ -47,6 +51,15 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def sizes_by_end(tokens: Iterable[bytes]) -> list[list[int]]:
+    """For each byte, the lengths of the tokens that end in it, shortest first."""
+    found: list[set[int]] = [set() for _ in range(256)]
+    for token in tokens:
+        if token:
+            found[token[-1]].add(len(token))
+    return [sorted(sizes) for sizes in found]
+
+
 class SubwordEncoder:
     """Encodes as the tokenizers library does for a BPE with ``</w>`` word ends.
 
@@ -63,10 +76,11 @@ class SubwordEncoder:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.width = max(vocab.values()) + 1
         keys = np.array([vocab[a] * self.width + vocab[b] for a, b in pairs], np.int64)
-        order = np.argsort(keys)
-        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
         self.rules = {int(k): i for i, k in enumerate(keys)}
+        made = {int(token): i for i, token in enumerate(self.merged)}
+        if any(made.get(vocab[part], -1) >= i for i, pair in enumerate(pairs) for part in pair):
+            raise ValueError("a merge comes before the merges that build its parts")
         shown = byte_characters()
         self.inner_byte = np.array([vocab[c] for c in shown], np.int32)
         self.final_byte = np.array([vocab[c + end] for c in shown], np.int32)
@@ -78,9 +92,28 @@ class SubwordEncoder:
             (self.final if ends else self.inner)[raw] = i
             self.spelled[i] = (raw, ends)
         self.lookahead = max(map(len, [*self.inner, *self.final]))
-        self.fitting: dict[tuple[int | None, int], bool] = {}
+        self.inner_sizes, self.final_sizes = sizes_by_end(self.inner), sizes_by_end(self.final)
+        self.edges: dict[int, tuple | None] = {}
+        self.fitting: dict[int, bool] = {}
+        self._index_tokens()
         self._forget()
 
+    def _index_tokens(self) -> None:
+        """Tokens by the hash of their bytes, complemented for tokens that end a word."""
+        keys, ids = [], []
+        for tokens, flip in ((self.inner, 0), (self.final, 2**64 - 1)):
+            for raw, i in tokens.items():
+                value = 0
+                for byte in raw:
+                    value = (value * int(HASH_BASE) + byte + 1) % 2**64
+                keys.append(value ^ flip)
+                ids.append(i)
+        order = np.argsort(np.array(keys, np.uint64))
+        self.token_keys, self.token_ids = np.array(keys, np.uint64)[order], np.array(ids, np.int32)[order]
+        self.token_filter = np.zeros(1 << 20, bool)
+        self.token_filter[self.token_keys * HASH_SPREAD >> np.uint64(44)] = True
+        self.pair_answers = np.full(1 << 20, -1, np.int64)
+
     def _forget(self) -> None:
         self.slot_hash, self.slot_word = np.zeros(WORD_SLOTS, np.uint64), np.zeros(WORD_SLOTS, np.int32)
         self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int32)
@@ -118,51 +151,68 @@ class SubwordEncoder:
                 split[i] = own
         return [piece for own in split for piece in own], np.fromiter(map(len, split), np.int64, len(split))
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) * self.width + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
-
-    def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces in order, and the number of ids of each."""
+    def _candidates(self, raw: np.ndarray, place: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every token found in the pieces: where its last byte is, its length and its id."""
+        found, value, reach = [], np.zeros(len(raw), np.uint64), np.arange(len(raw))
+        for size in range(1, min(self.lookahead, int(place.max()) + 1) + 1):
+            # The hash of the ``size`` bytes up to each place continues that of the place before it.
+            reach = reach[place[reach] >= size - 1]
+            value[reach] = (value[reach - 1] if size > 1 else np.uint64(0)) * HASH_BASE + raw[reach] + np.uint64(1)
+            key = np.where(ends[reach], ~value[reach], value[reach])
+            maybe = np.flatnonzero(self.token_filter[key * HASH_SPREAD >> np.uint64(44)])
+            key = key[maybe]
+            spot = np.minimum(np.searchsorted(self.token_keys, key), len(self.token_keys) - 1)
+            hit = self.token_keys[spot] == key
+            at = reach[maybe[hit]]
+            found.append((at, np.full(len(at), size), self.token_ids[spot[hit]]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _fit_together(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """``_fits`` for arrays; answers are remembered in a table of fixed size."""
+        keys = (before + 1).astype(np.int64) * self.width + token
+        slot = (keys.astype(np.uint64) * HASH_SPREAD >> np.uint64(44)).astype(np.int64)
+        answer = self.pair_answers[slot]
+        fits = (answer & 1).astype(bool)
+        unseen = np.flatnonzero(answer >> 1 != keys)
+        if len(unseen):
+            new, first, of = np.unique(keys[unseen], return_index=True, return_inverse=True)
+            own = np.array([self._fits(*pair) for pair in zip(before[unseen[first]].tolist(), token[unseen[first]].tolist())])
+            fits[unseen] = own[of]
+            self.pair_answers[slot[unseen[first]]] = new * 2 + own
+        return fits
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in order, and the number of ids of each.
+
+        The transducer takes one byte of every piece per step.  Pieces end before
+        it would have to emit, so their ids are read back from their last bytes.
+        """
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        raw = np.frombuffer(b"".join(pieces), np.uint8)
-        ids, last = self.inner_byte[raw], np.cumsum(lengths) - 1
-        ids[last] = self.final_byte[raw[last]]
-        piece = np.repeat(np.arange(len(pieces)), lengths)
-        rank = np.full(len(ids), NEVER, np.int32)
-        rank[:-1] = self._ranks(ids[:-1], ids[1:])
-        rank[last] = NEVER
-        done_ids, done_piece = [], []
-        while len(ids):
-            new = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
-            best = np.minimum.reduceat(rank, new)
-            size = np.diff(np.r_[new, len(ids)])
-            best = np.repeat(best, size)
-            over = best == NEVER
-            if over.any():
-                done_ids.append(ids[over])
-                done_piece.append(piece[over])
-                ids, piece, rank, best = ids[~over], piece[~over], rank[~over], best[~over]
-                if not len(ids):
-                    break
-            at = np.flatnonzero(rank == best)
-            at = at[np.r_[True, piece[at[1:]] != piece[at[:-1]]]]
-            ids[at] = self.merged[rank[at]]
-            keep = np.ones(len(ids), bool)
-            keep[at + 1] = False
-            at -= np.arange(len(at))
-            ids, piece, rank = ids[keep], piece[keep], rank[keep]
-            for k in (at, at[at > 0] - 1):
-                k = k[k < len(ids) - 1]
-                same = piece[k] == piece[k + 1]
-                rank[k] = np.where(same, self._ranks(ids[k], ids[k + 1]), NEVER)
-            if at[-1] == len(ids) - 1:
-                rank[-1] = NEVER
-        where = np.concatenate(done_piece) if done_piece else np.zeros(0, np.int64)
-        order = np.argsort(where, kind="stable")
-        flat = np.concatenate(done_ids)[order] if done_ids else np.zeros(0, np.int32)
-        return flat, np.bincount(where, minlength=len(pieces))
+        if not len(lengths):
+            return np.zeros(0, np.int32), lengths
+        raw, last = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(lengths) - 1
+        place = np.arange(len(raw)) - np.repeat(last + 1 - lengths, lengths)
+        ends = np.zeros(len(raw), bool)
+        ends[last] = True
+        at, size, token = self._candidates(raw, place, ends)
+        order = np.argsort(place[at], kind="stable")
+        at, size, token = at[order], size[order], token[order]
+        steps = np.cumsum(np.bincount(place[at], minlength=int(lengths.max())))
+        chosen, length = np.full(len(raw), START, np.int32), np.zeros(len(raw), np.int64)
+        for begin, stop in zip([0, *steps[:-1].tolist()], steps.tolist()):
+            own, own_size, own_token = at[begin:stop], size[begin:stop], token[begin:stop]
+            before = np.where(place[own] >= own_size, chosen[own - own_size], START)
+            fits = self._fit_together(before, own_token)
+            chosen[own[fits]], length[own[fits]] = own_token[fits], own_size[fits]
+        if not length.all():
+            raise ValueError("the merge list leaves a prefix without an encoding")
+        kept = np.zeros(len(raw), bool)
+        while len(last):
+            kept[last] = True
+            last = last[place[last] >= length[last]]
+            last = last - length[last]
+        counts = np.add.reduceat(kept, np.cumsum(lengths) - lengths, dtype=np.int64)
+        return chosen[kept], counts
 
     def _learn(self, words: list[bytes]) -> None:
         """Encodes unseen words and adds them to the table."""
@@ -170,7 +220,7 @@ class SubwordEncoder:
                for i, w in enumerate(words) if b"<|" in w and any(s in w for s in self.special)}
         pieces, per_word = self._pieces([b"" if i in odd else w for i, w in enumerate(words)])
         long = {k: self.encode_run(p) for k, p in enumerate(pieces) if len(p) > LONG_RUN}
-        ids, per_piece = self._merge([b"-" if k in long else p for k, p in enumerate(pieces)])
+        ids, per_piece = self._encode_pieces([b"-" if k in long else p for k, p in enumerate(pieces)])
         if long or odd:
             parts = np.split(ids, np.cumsum(per_piece)[:-1]) if pieces else []
             for k, own in long.items():
@@ -187,66 +237,92 @@ class SubwordEncoder:
         self.counts = np.concatenate([self.counts, counts.astype(np.int32)])
         self.used += len(ids)
 
-    # -- long runs -----------------------------------------------------------
-
-    def _reduce(self, ids: list[int]) -> list[int]:
-        while len(ids) > 1:
-            rank, k = min((self.rules.get(a * self.width + b, NEVER), k) for k, (a, b) in enumerate(zip(ids, ids[1:])))
-            if rank == NEVER:
-                break
-            ids = [*ids[:k], int(self.merged[rank]), *ids[k + 2 :]]
-        return ids
-
-    def _fits(self, before: int | None, token: int) -> bool:
-        """Whether the two tokens can stand side by side in an encoding."""
-        if (known := self.fitting.get((before, token))) is None:
-            symbols = []
-            for t in (before, token):
-                if t is not None:
-                    raw, ends = self.spelled[t]
-                    symbols += [int(self.inner_byte[b]) for b in raw]
-                    if ends:
-                        symbols[-1] = int(self.final_byte[raw[-1]])
-            known = self._reduce(symbols) == [t for t in (before, token) if t is not None]
-            if len(self.fitting) > WORD_SLOTS:
-                self.fitting.clear()
-            self.fitting[before, token] = known
-        return known
+    # -- the transducer ------------------------------------------------------
+
+    def _edges(self, token: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]] | None:
+        """The symbols at a token's left and right end while it is built from bytes.
+
+        Each comes with the rank of the merge that replaces it.  None if the merge
+        list gives other tokens for these bytes.
+        """
+        if token not in self.edges:
+            raw, ends = self.spelled[token]
+            ids = [int(self.inner_byte[b]) for b in raw]
+            if ends:
+                ids[-1] = int(self.final_byte[raw[-1]])
+            left, right = [], []
+            while len(ids) > 1:
+                rank, k = min((self.rules.get(a * self.width + b, NEVER), k) for k, (a, b) in enumerate(zip(ids, ids[1:])))
+                if rank == NEVER:
+                    break
+                if k == 0:
+                    left.append((ids[0], rank))
+                if k == len(ids) - 2:
+                    right.append((ids[-1], rank))
+                ids = [*ids[:k], int(self.merged[rank]), *ids[k + 2 :]]
+            self.edges[token] = ([*left, (token, NEVER)], [*right, (token, NEVER)]) if ids == [token] else None
+        return self.edges[token]
+
+    def _fits(self, before: int, token: int) -> bool:
+        """Whether the two tokens can stand side by side in an encoding (``START``: nothing before).
+
+        They can't if a merge across their border comes before those that take its
+        two symbols into their tokens.  Of equal merges the leftmost comes first.
+        """
+        own = self._edges(token)
+        if own is None or before == START:
+            return own is not None
+        for a, a_gone in self._edges(before)[1]:
+            for b, b_gone in own[0]:
+                rank = self.rules.get(a * self.width + b, NEVER)
+                if rank < a_gone and rank <= b_gone:
+                    return False
+        return True
 
     def encode_run(self, run: bytes) -> list[int]:
         """Ids of one piece of any length, emitted as they become final."""
         out: list[int] = []
-        base, back = 0, {0: (0, None)}
-
-        def step(stop: int, known: dict[bytes, int]) -> tuple[int, int]:
-            for size in range(1, min(self.lookahead, stop - base) + 1):
-                begin = stop - size
-                token = known.get(run[begin:stop])
-                if token is not None and begin in back and self._fits(back[begin][1], token):
-                    return begin, token
-            raise ValueError("the merge list leaves a prefix without an encoding")
+        base, length, width, fitting = 0, len(run), self.width, self.fitting
+        # The last token of every open prefix, and where that token begins.
+        last, begins = {0: START}, {0: 0}
 
         def emit(stop: int) -> None:
             own = []
             while stop != base:
-                stop, token = back[stop]
-                own.append(token)
+                own.append(last[stop])
+                stop = begins[stop]
             out.extend(reversed(own))
 
-        for stop in range(1, len(run)):
-            back[stop] = step(stop, self.inner)
-            if stop - base >= 4 * self.lookahead and not stop % self.lookahead:
+        for stop in range(1, length + 1):
+            known, sizes = (self.inner, self.inner_sizes) if stop < length else (self.final, self.final_sizes)
+            for size in sizes[run[stop - 1]]:
+                begin = stop - size
+                if begin < base:
+                    raise ValueError("the merge list leaves a prefix without an encoding")
+                if (token := known.get(run[begin:stop])) is None:
+                    continue
+                before = last[begin]
+                if (fits := fitting.get(before * width + token)) is None:
+                    if len(fitting) > REMEMBERED_PAIRS:
+                        fitting.clear()
+                    fits = fitting[before * width + token] = self._fits(before, token)
+                if fits:
+                    last[stop], begins[stop] = token, begin
+                    break
+            else:
+                raise ValueError("the merge list leaves a prefix without an encoding")
+            if stop - base >= 4 * self.lookahead and not stop % self.lookahead and stop < length:
                 open_ends = set(range(stop - self.lookahead + 1, stop + 1))
                 while len(open_ends) > 1:
-                    open_ends.add(back[furthest := max(open_ends)][0])
+                    open_ends.add(begins[furthest := max(open_ends)])
                     open_ends.remove(furthest)
                 (shared,) = open_ends
                 if shared > base:
                     emit(shared)
-                    back = {p: own for p, own in back.items() if p >= shared}
+                    last = {p: t for p, t in last.items() if p >= shared}
+                    begins = {p: b for p, b in begins.items() if p >= shared}
                     base = shared
-        back[len(run)] = step(len(run), self.final)
-        emit(len(run))
+        emit(length)
         return out
 
     # -- texts ---------------------------------------------------------------

@@ -239,3 +239,42 @@ def test_token_ledger(spark, docs, tmp_path):
     fresh = rollups.TokenLedger(spark, str(tmp_path / "b"), spec)
     fresh.bring_up_to(changed, "only")
     assert sorted(map(str, ledger.totals().collect())) == sorted(map(str, fresh.totals().collect()))
+
+
+def test_token_ledger_keeps_one_row_of_each_id(spark, tmp_path):
+    rows = [(1, "one two", "a", "en"), (1, "one two three four", "b", None), (2, None, None, "en"), (None, "lost", "a", "en"), (3, "five", "a", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    spec = tokenizer_spec()
+    ledger = rollups.TokenLedger(spark, str(tmp_path / "a"), spec)
+    ledger.bring_up_to(docs.where("doc_id = 3"), "first")
+    ledger.bring_up_to(docs.orderBy("text"), "second")
+    ledger.bring_up_to(docs.where("doc_id < 3 OR doc_id IS NULL").repartition(3), "third")
+    fresh = rollups.TokenLedger(spark, str(tmp_path / "b"), spec)
+    fresh.bring_up_to(docs.where("doc_id < 3"), "only")
+    assert sorted(map(str, ledger.totals().collect())) == sorted(map(str, fresh.totals().collect()))
+    assert sum(r.documents for r in ledger.totals().collect()) == 2
+    empty = rollups.TokenLedger(spark, str(tmp_path / "c"), spec)
+    empty.bring_up_to(docs.limit(0), "none")
+    assert empty.totals().collect() == []
+
+
+def test_transducer_equals_the_library_for_every_length():
+    encoder = SubwordEncoder(tokenizer_spec())
+    pick = random.Random(7)
+    texts = ["".join(pick.choices("abcethe rin'dé 漢字ß12.-_", k=pick.randint(0, 60))) for _ in range(2000)]
+    texts += ["".join(pick.choices("theraining", k=size)) for size in (127, 128, 129, 255, 256, 257, 3000)]
+    texts += ["", " ", "a" * 999, "ab" * 200, "\u00a0x\u2003y"]
+    found = list(encoder.encode_each(t.encode() for t in texts))
+    assert [ids.tolist() for ids in found] == [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_round_trip_digests_equal_the_library(spark):
+    texts = ["Hello, Wörld! 漢字", "", None, "x" * 700, "tabs\tand\nlines  "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_str(tokenizer_spec())
+    found = round_trip_digests(encode_texts(docs, tokenizer_spec()), tokenizer_spec(), step=3)
+    assert [f.simpleString() for f in found.schema] == ["doc_id:bigint", "n_tokens:bigint", "ids_sha256:string", "decoded_sha256:string"]
+    for row in found.collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
