@@ -3,12 +3,14 @@ investor segmentation.
 
 Training writes its scored rows and importances as versioned tables; the
 reports that read a model (metrics, importances, trend line, profiles) use
-the latest trained version for the same sources, and train it when there is
-none, so one training run serves every report.
+the latest version trained on the same sources at the same size, and train it
+when there is none, so one training run serves every report.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,17 @@ from seedstack.plans.common import open_warehouse, output_store, source_state
 from seedstack.plans.warehouse_jobs import with_warehouse_sql
 
 
-def _models_store(spark: SparkSession, source_dir: str):
-    """Models of the sources as they are now: changed files get a store of their own."""
+Size = models.ForestSize | models.EnsembleSize | models.SegmentSize
+
+# Raise it when features or training change, so that no report reads older models.
+TRAINING_VERSION = 1
+
+
+def _models_store(spark: SparkSession, source_dir: str, size: Size):
+    """Models of one size, of the sources as they are now: changed files get a store of their own."""
     state = source_state(spark, source_dir, ("startups", "funding_rounds", "investors"))
-    return output_store(spark, source_dir, f"models/{state}")
+    settings = hashlib.sha256(f"{TRAINING_VERSION} {size}".encode()).hexdigest()[:12]
+    return output_store(spark, source_dir, f"models/{state}-{settings}")
 
 
 def _star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,7 +85,7 @@ def standardized_investor_features(spark: SparkSession, source_dir: str) -> Data
 def train_classifier(spark: SparkSession, source_dir: str, size: models.ForestSize = models.ForestSize()):
     star = _written_star(spark, source_dir)
     run = models.train_success_classifier(feat.startup_features(star), feat.category_codes(star), size=size)
-    return _models_store(spark, source_dir).replace_many(
+    return _models_store(spark, source_dir, size).replace_many(
         {
             "classifier_scores": run.scored,
             "classifier_importance": models.importance_table(spark, run.importances),
@@ -85,14 +94,18 @@ def train_classifier(spark: SparkSession, source_dir: str, size: models.ForestSi
 
 
 def train_regressor(spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()):
+    """Trains the ensemble; after a stop, from the parts that were finished."""
+    store = _models_store(spark, source_dir, size)
+    # A new training starts its own parts once the one before has been committed.
+    before = store.paths("regressor_scores")[0].rsplit("/", 1)[-1] if store.exists("regressor_scores") else "none"
     star = _written_star(spark, source_dir)
-    run = models.train_amount_ensemble(feat.funding_features(star), size=size)
+    run = models.train_amount_ensemble(feat.funding_features(star), size=size, parts=f"{store.root}/parts-after-{before}")
     # The actual amount as raised, not as recovered from the log target.
     amounts = star.select("funding_id", F.col("amount_raised").alias("actual"))
     scored = run.scored.drop("actual").join(amounts, "funding_id").select(
         "funding_id", "split", "actual", "predicted_amount"
     )
-    return _models_store(spark, source_dir).replace_many(
+    return store.replace_many(
         {
             "regressor_scores": scored,
             "regressor_importance": models.importance_table(spark, run.importances),
@@ -100,71 +113,89 @@ def train_regressor(spark: SparkSession, source_dir: str, size: models.EnsembleS
     )
 
 
-def train_segments(spark: SparkSession, source_dir: str):
+def train_segments(spark: SparkSession, source_dir: str, size: models.SegmentSize = models.SegmentSize()):
     metrics = feat.investor_metrics(_star(spark, source_dir))
     z = feat.standardized_investor_features(metrics)
-    return _models_store(spark, source_dir).replace_many(
-        {"investor_segments": models.segment_investors(z, metrics)}
+    return _models_store(spark, source_dir, size).replace_many(
+        {"investor_segments": models.segment_investors(z, metrics, size.clusters, size.starts)}
     )
 
 
-def _trained(spark: SparkSession, source_dir: str, table: str, train) -> DataFrame:
-    store = _models_store(spark, source_dir)
+def _trained(spark: SparkSession, source_dir: str, table: str, train, size: Size) -> DataFrame:
+    store = _models_store(spark, source_dir, size)
     if not store.exists(table):
-        train(spark, source_dir)
+        train(spark, source_dir, size)
     return store.read(table)
 
 
-def success_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+def success_classifier(
+    spark: SparkSession, source_dir: str, size: models.ForestSize = models.ForestSize()
+) -> DataFrame:
     """Success probability of every startup from the classifier (trained if needed)."""
-    return _trained(spark, source_dir, "classifier_scores", train_classifier)
+    return _trained(spark, source_dir, "classifier_scores", train_classifier, size)
 
 
-def classification_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def classification_metrics(
+    spark: SparkSession, source_dir: str, size: models.ForestSize = models.ForestSize()
+) -> DataFrame:
     """Train and test accuracy and positive rate of the success classifier."""
     return models.classification_metrics(
-        _trained(spark, source_dir, "classifier_scores", train_classifier)
+        _trained(spark, source_dir, "classifier_scores", train_classifier, size)
     )
 
 
-def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, source_dir: str, size: models.ForestSize = models.ForestSize()
+) -> DataFrame:
     """Ranked feature importances of the success classifier."""
-    return _trained(spark, source_dir, "classifier_importance", train_classifier)
+    return _trained(spark, source_dir, "classifier_importance", train_classifier, size)
 
 
-def amount_regressor(spark: SparkSession, source_dir: str) -> DataFrame:
+def amount_regressor(
+    spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()
+) -> DataFrame:
     """Predicted size of every round from the ensemble (trained if needed)."""
-    return _trained(spark, source_dir, "regressor_scores", train_regressor)
+    return _trained(spark, source_dir, "regressor_scores", train_regressor, size)
 
 
-def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()
+) -> DataFrame:
     """Dollar-scale accuracy of the round-size ensemble per split."""
     return models.regression_metrics(
-        _trained(spark, source_dir, "regressor_scores", train_regressor)
+        _trained(spark, source_dir, "regressor_scores", train_regressor, size)
     )
 
 
-def ensemble_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+def ensemble_importance(
+    spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()
+) -> DataFrame:
     """Top eight features of the ensemble by mean importance."""
-    table = _trained(spark, source_dir, "regressor_importance", train_regressor)
+    table = _trained(spark, source_dir, "regressor_importance", train_regressor, size)
     return table.filter(F.col("rank") <= 8).select("rank", "feature", "importance")
 
 
-def prediction_trendline(spark: SparkSession, source_dir: str) -> DataFrame:
+def prediction_trendline(
+    spark: SparkSession, source_dir: str, size: models.EnsembleSize = models.EnsembleSize()
+) -> DataFrame:
     """Least-squares trend of predicted on actual round sizes over test rows."""
     return models.prediction_trendline(
-        _trained(spark, source_dir, "regressor_scores", train_regressor)
+        _trained(spark, source_dir, "regressor_scores", train_regressor, size)
     )
 
 
-def investor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def investor_segments(
+    spark: SparkSession, source_dir: str, size: models.SegmentSize = models.SegmentSize()
+) -> DataFrame:
     """Four named investor segments from k-means (trained if needed)."""
-    return _trained(spark, source_dir, "investor_segments", train_segments)
+    return _trained(spark, source_dir, "investor_segments", train_segments, size)
 
 
-def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_profile(
+    spark: SparkSession, source_dir: str, size: models.SegmentSize = models.SegmentSize()
+) -> DataFrame:
     """Size and mean deal metrics per investor segment."""
-    segments = _trained(spark, source_dir, "investor_segments", train_segments)
+    segments = _trained(spark, source_dir, "investor_segments", train_segments, size)
     return models.segment_profile(segments, investor_metrics(spark, source_dir))
 
 
@@ -175,31 +206,27 @@ def model_training_run(spark: SparkSession, source_dir: str, retrain: bool = Fal
     ensemble test R-squared and MAE, and the number of investors per segment.
     Models already trained for these sources are reused unless ``retrain``.
     """
-    store = _models_store(spark, source_dir)
-
-    def run(train, table):
-        if retrain or not store.exists(table):
-            return train(spark, source_dir)
-        return {table: store.read(table)}
+    def run(train, table, size):
+        return train(spark, source_dir, size)[table] if retrain else _trained(spark, source_dir, table, train, size)
 
-    classifier = run(train_classifier, "classifier_scores")
-    regressor = run(train_regressor, "regressor_scores")
-    segments = run(train_segments, "investor_segments")
-    cls = models.classification_metrics(classifier["classifier_scores"]).select(
+    classifier = run(train_classifier, "classifier_scores", models.ForestSize())
+    regressor = run(train_regressor, "regressor_scores", models.EnsembleSize())
+    segments = run(train_segments, "investor_segments", models.SegmentSize())
+    cls = models.classification_metrics(classifier).select(
         F.lit("success_classifier").alias("model"), "split",
         F.array(
             F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
             F.struct(F.lit("positive_rate").alias("metric"), F.col("positive_rate").alias("value")),
         ).alias("m"),
     )
-    reg = models.regression_metrics(regressor["regressor_scores"]).select(
+    reg = models.regression_metrics(regressor).select(
         F.lit("amount_regressor").alias("model"), "split",
         F.array(
             F.struct(F.lit("r2").alias("metric"), F.col("r2").alias("value")),
             F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value")),
         ).alias("m"),
     )
-    seg = segments["investor_segments"].groupBy("segment").agg(F.count(F.lit(1)).alias("n")).select(
+    seg = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("investor_segments").alias("model"), F.col("segment").alias("split"),
         F.array(F.struct(F.lit("investors").alias("metric"), F.col("n").cast("double").alias("value"))).alias("m"),
     )
