@@ -41,7 +41,7 @@ OUTPUT_DIR_CONF = "spark.seedstack.output.dir"
 # Version of the stored layout (tables, stream state, trained scores).  A
 # change of any stored schema or state bumps it, so a new release never
 # resumes from state an older one wrote.
-STORAGE_LAYOUT = "layout-3"
+STORAGE_LAYOUT = "layout-4"
 
 
 def _is_local(spark: SparkSession) -> bool:

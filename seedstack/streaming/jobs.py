@@ -132,11 +132,11 @@ def price_bar_snapshot_stream(
     return store.read("market_snapshot").select(*market.SNAPSHOT_COLUMNS)
 
 
-def _newest(pool: DataFrame):
-    times = pool.groupBy("snapshot_id").agg(
-        F.max(parse_timestamp("fetch_date")).alias("t")
-    ).filter(F.col("t").isNotNull())
-    return times.orderBy(F.col("t").desc(), F.col("snapshot_id").desc()).first()
+def _newest(quotes: DataFrame):
+    """The snapshot with the latest fetch time, then the largest id, as (fetched, snapshot_id)."""
+    fetched = parse_timestamp("fetch_date")
+    best = quotes.filter(fetched.isNotNull()).agg(F.max(F.struct(fetched.alias("fetched"), "snapshot_id")).alias("best"))
+    return best.select("best.*").first()
 
 
 def market_refresh_stream(
@@ -148,35 +148,44 @@ def market_refresh_stream(
     when its latest fetch time is later than the stored one's, or equal with
     a larger id; stale re-sends and repeated deliveries change nothing.  A
     snapshot may arrive in parts and in any order, so the rows of every
-    snapshot are kept.  Each applied snapshot has one row in the market
-    summaries, which later parts of it replace.  The fact and the summaries
-    switch together in one commit.
+    snapshot are kept, in one folder per snapshot.  A micro-batch reads at most
+    the folder of the snapshot that it applies.  Each applied snapshot has one row
+    in the market summaries, which later parts of it replace.  The fact, the
+    summaries and the time of the applied snapshot switch together in one commit.
+    Rows without a snapshot_id are left out.
     """
     base = stream_dir(spark, source_dir, "market_snapshots")
     store = TableStore(spark, f"{base}/tables")
+    kept = f"{base}/snapshot_rows"
     feed = read_stream(spark, source_dir, "quote_snapshots", max_files_per_trigger)
     cols = schemas.columns(schemas.QUOTE_SNAPSHOTS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch adds copies, which the de-duplication below removes.
-        arrived = store.append("snapshot_rows", batch.select(*cols))
-        seen = store.read("snapshot_rows")
-        newest = _newest(seen)
-        if newest is None:
+        arrived = batch.select(*cols).filter(F.col("snapshot_id").isNotNull())
+        arrived.hint("rebalance", "snapshot_id").write.mode("append").partitionBy("snapshot_id").parquet(kept)
+        newest = _newest(arrived)
+        applied = store.read("applied_snapshot").first() if store.exists("applied_snapshot") else None
+        if applied is None or (newest["fetched"] is not None and tuple(newest) > tuple(applied)):
+            chosen = newest["snapshot_id"]
+        else:
+            # Older parts of the applied snapshot still add rows to it.
+            chosen = applied["snapshot_id"]
+            if arrived.filter(F.col("snapshot_id") == chosen).isEmpty():
+                return
+        if chosen is None:
             return
-        current = F.col("snapshot_id") == F.lit(newest["snapshot_id"])
-        if arrived.filter(current).isEmpty():
-            return
-        rows = dedup_by_key(seen.filter(current), ["snapshot_id", "ticker"])
+        stored = spark.read.schema(schemas.QUOTE_SNAPSHOTS).option("basePath", kept).parquet(f"{kept}/snapshot_id={chosen}")
+        rows = dedup_by_key(stored, ["snapshot_id", "ticker"])
         fact = market_fact_from_snapshot(
             rows.drop("snapshot_id"), fetch_date=parse_timestamp("fetch_date")
         )
-        summary = market.market_summary(rows).select(
-            F.lit(newest["snapshot_id"]).cast("long").alias("snapshot_id"), "*"
-        )
+        summary = market.market_summary(rows).select(F.lit(chosen).cast("long").alias("snapshot_id"), "*")
         if store.exists("market_summaries"):
-            summary = store.read("market_summaries").filter(~current).unionByName(summary)
-        store.replace_many({"fact_market_data": fact, "market_summaries": summary})
+            others = store.read("market_summaries").filter(F.col("snapshot_id") != chosen)
+            summary = others.unionByName(summary)
+        time = stored.agg(F.max(parse_timestamp("fetch_date")).alias("fetched"), F.lit(chosen).cast("long").alias("snapshot_id"))
+        store.replace_many({"fact_market_data": fact, "market_summaries": summary, "applied_snapshot": time})
 
     run_available(feed, f"{base}/checkpoint", on_batch, output_mode="append")
     if not store.exists("fact_market_data"):

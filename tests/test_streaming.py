@@ -83,3 +83,24 @@ def test_snapshot_in_parts_keeps_all_rows(spark, tmp_path):
     assert [r.ticker for r in fact.orderBy("market_key").collect()] == ["AAA", "BBB", "CCC"]
     summaries = TableStore(spark, f"{stream_dir(spark, src, 'market_snapshots')}/tables").read("market_summaries")
     assert sorted(r.snapshot_id for r in summaries.collect()) == [1, 2]
+
+
+def test_a_batch_reads_only_the_snapshot_it_applies(spark, tmp_path):
+    """Made-up quotes: the stored rows of an older snapshot become unreadable, and nothing needs them."""
+    src = str(tmp_path / "sources")
+    schema = schemas.RAW_SOURCES["quote_snapshots"]
+
+    def deliver(*rows):
+        quotes = spark.createDataFrame(rows, "snapshot_id bigint, ticker string, fetch_date string")
+        full = quotes.select(*[F.col(f.name) if f.name in quotes.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        full.coalesce(1).write.mode("append").parquet(f"{src}/quote_snapshots.parquet")
+        return [(r.ticker, str(r.fetch_date)) for r in stream_jobs.market_refresh_stream(spark, src).orderBy("market_key").collect()]
+
+    assert deliver((None, "LOST", "2026-06-09 10:00:00"), (1, "AAA", "no time")) == []
+    assert deliver((1, "AAA", "2026-06-01 10:00:00")) == [("AAA", "2026-06-01 10:00:00")]
+    folder = f"{stream_dir(spark, src, 'market_snapshots')}/snapshot_rows/snapshot_id=1"
+    with open(f"{folder}/part-broken.parquet", "w") as file:
+        file.write("not a table")
+    assert deliver((2, "BBB", "2026-06-02 10:00:00")) == [("BBB", "2026-06-02 10:00:00")]
+    assert deliver((3, "CCC", "2026-05-01 10:00:00")) == [("BBB", "2026-06-02 10:00:00")]
+    assert deliver((2, "ABC", "2026-06-01 09:00:00")) == [("ABC", "2026-06-01 09:00:00"), ("BBB", "2026-06-02 10:00:00")]
