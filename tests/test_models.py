@@ -107,3 +107,9 @@ def test_split_is_repeatable_and_seeded(spark):
     assert 0.29 <= share <= 0.31
     c = feat.holdout_split(ids, "funding_id", seed=7).collect()
     assert sorted(map(tuple, c)) != sorted(map(tuple, a))
+
+
+def test_training_tasks_are_few_at_any_size():
+    assert models._training_partitions(8_080) == 5
+    assert models._training_partitions(5_000_000) <= 32
+    assert models._training_partitions(100_000_000) == 500
