@@ -60,3 +60,14 @@ def test_multi_column_order(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "nat long")
     assert with_dense_key(df, "nat", "k").count() == 0
+
+
+def test_numbering_tasks_grow_with_the_rows(spark, monkeypatch):
+    from seedstack.operators import keys
+
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 100)
+    ids = spark.range(0, 2000).select((F.col("id") * 7 + 3).alias("nat"))
+    keyed = keys.with_dense_key(ids, "nat", "k", bounds_from=ids)
+    assert keyed.rdd.getNumPartitions() == 20
+    assert [r.nat for r in keyed.orderBy("k").collect()] == [i * 7 + 3 for i in range(2000)]
+    assert [r.k for r in keyed.orderBy("k").collect()] == list(range(1, 2001))
