@@ -8,6 +8,7 @@ Every row here is made up for the tests.
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import functions as F
 
@@ -90,6 +91,21 @@ def test_kmeans_recovers_planted_segments(spark):
     assert sum(r.investors for r in prof.values()) == 32
 
 
+def test_segment_fits_run_side_by_side(spark, monkeypatch):
+    met, fit = threading.Barrier(2), models.KMeans.fit
+
+    def waiting(self, data):
+        met.wait(timeout=60)
+        return fit(self, data)
+
+    monkeypatch.setattr(models.KMeans, "fit", waiting)
+    # Investors made up for the test: four groups far apart.
+    metrics = spark.range(40).selectExpr("concat('i', id) AS investor_name", "double(id % 4) AS total_invested")
+    z = metrics.select("investor_name", *[(F.col("total_invested") * 9).alias(f"z_{c}") for c in models.INVESTOR_SEGMENT_INPUTS])
+    found = models.segment_investors(z, metrics, starts=2).groupBy("segment").count().collect()
+    assert sorted(r["count"] for r in found) == [10, 10, 10, 10]
+
+
 def test_exact_median(spark):
     vals = [(None if v is None else float(v),) for v in [5, 1, 9, 3, 3, 8, None, 2]]
     df = spark.createDataFrame(vals, "x double")
