@@ -210,14 +210,48 @@ def test_language_model(docs, none):
 def test_id_pairs_of_all_training_documents_count(smallest, spark):
     table, spec = spark.read.parquet(os.path.join(smallest, "documents.parquet")), tokenizer_spec()
     docs = table.withColumn("held_out", language_model.F.col("doc_id") % 5 == 0)
-    counts = language_model.corpus_counts(docs, spec)
-    model = language_model.fit(docs, spec, counts.where("pair"), sample=3)
+    texts = language_model.encoded(docs, spec)
+    counts = language_model.corpus_counts(texts)
+    model = language_model.fit(texts, counts.where("pair"))
     library, pairs = Tokenizer.from_str(spec), Counter()
     for r in docs.where("NOT held_out").collect():
         ids = [attention.START, *library.encode(r.text or "", add_special_tokens=False).ids, attention.END]
         pairs.update(a * attention.VOCABULARY + b for a, b in zip(ids, ids[1:]))
     assert {r.key: r.c for r in counts.where("pair").collect()} == pairs
-    assert set(model.pairs.tolist()) == {-1, *pairs} and model.total.sum() >= pairs.total()
+    assert set(model.pairs.tolist()) == {-1, *(key for key, c in pairs.items() if c > 1)} and model.total.sum() >= pairs.total()
+
+
+def test_attention_learns_from_every_training_document(spark):
+    spec = tokenizer_spec()
+    # Made-up texts, each with a word of its own; the last one is held out.
+    texts = [f"{'common ' * 3}{chr(0x4E00 + i)}" for i in range(4101)]
+    docs = spark.createDataFrame([(i, t, i == 4100) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    encoded = language_model.encoded(docs, spec).cache()
+    model = language_model.fit(encoded, language_model.corpus_counts(encoded).where("pair"))
+    changed = set(np.flatnonzero((model.weights != attention.first_weights()).any(1)).tolist())
+    library = Tokenizer.from_str(spec)
+    assert {i for t in texts[:4100] for i in library.encode(t, add_special_tokens=False).ids[:-1]} <= changed
+
+
+def test_keys_that_occur_once_are_left_to_the_join(spark):
+    counts = spark.createDataFrame([(1, 50), (2, 30), (3, 2), (4, 1)], "key long, c long")
+    for most, kept in ((9, {1: 50, 2: 30, 3: 2}), (2, {1: 50, 2: 30}), (0, {})):
+        keys, found = language_model.most_frequent(counts, most)
+        assert dict(zip(keys.tolist(), found.tolist())) == kept
+
+
+def test_long_texts_are_encoded_and_scored_in_parts(spark, monkeypatch):
+    spec = tokenizer_spec()
+    rows = [(1, "It was \u00a0 a\nlong \u00a0 text  " * 20, False), (2, "", False), (3, None, True), (4, " short one", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 64)
+    library = Tokenizer.from_str(spec)
+    for r, (_, text, _) in zip(language_model.encoded(docs, spec).collect(), rows, strict=True):
+        assert np.frombuffer(r.ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids
+        assert len(r.sizes) == 4 * len([w for w in (text or "").encode().split()]) and np.frombuffer(r.sizes, "<i4").sum() * 2 == len(r.ids)
+    found = {r.doc_id: r for r in language_model.scored(docs, spec, language_model.F.col("held_out")).collect()}
+    assert [found[i].n_tokens for i in (1, 2, 3, 4)] == [len(rows[0][1].encode().split()) + 1, 1, 1, 3]
+    assert all(np.isfinite(r.score) and r.score < 0 for r in found.values())
 
 
 def test_scores_do_not_depend_on_the_size_of_the_tables(smallest, spark, monkeypatch):
